@@ -82,6 +82,8 @@ def exponential_smoothing(df: DataFrame, keys: Sequence[str], order: Sequence[st
     found by equi-joins instead of a per-key window.
     """
     keys = list(keys)
+    if block < 256:
+        raise ValueError("block must be at least 256 rows so the carry reaches back only a few blocks")
     decay = 1.0 - alpha
     reach = 2
     while decay ** (block * reach) > 0.0:
