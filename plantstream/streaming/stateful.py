@@ -29,12 +29,20 @@ def window_stats(df: DataFrame, ts: str, keys: Sequence[str], value: str, size:
     With a watermark, state for windows older than it is dropped and later rows
     for them are ignored; without one every late row still counts.
     """
-    if watermark:
-        df = df.withWatermark(ts, watermark)
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return (df.groupBy(*keys, win.alias("w"))
+    if watermark or slide:
+        if watermark:
+            df = df.withWatermark(ts, watermark)
+        win = F.window(ts, size, slide) if slide else F.window(ts, size)
+        return (df.groupBy(*keys, win.alias("w"))
+                .agg(*value_stats(value))
+                .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "n", "sum_value", "mean", "min_value", "max_value"))
+    # Tumbling windows by arithmetic keep rows without an event time as their own group.
+    micros = F.lit(_interval_ms(size) * 1000)
+    start = F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / micros) * micros)
+    return (df.groupBy(*keys, start.alias("window_start"))
             .agg(*value_stats(value))
-            .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            .select(*keys, "window_start", F.timestamp_micros(F.unix_micros("window_start") + micros).alias("window_end"),
                     "n", "sum_value", "mean", "min_value", "max_value"))
 
 
