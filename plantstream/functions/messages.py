@@ -73,13 +73,11 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def decode_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
-    """Struct of the decoded fields plus ``_error``.
+def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
+    """First decoding step: the lenient JSON parse plus the byte-level checks.
 
-    ``_error`` is 'empty' for a null or zero-length payload, 'invalid_utf8' when
-    the bytes are not UTF-8, 'malformed' when the text is not a JSON object, a
-    field has the wrong type or a timestamp does not parse, else null.  On
-    'malformed' only the offending fields are null when the object parses.
+    Select it as its own column and pass that column to ``finish_payload``; the
+    parse then runs once per message instead of once per extracted field.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
@@ -87,28 +85,47 @@ def decode_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD)
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                           "allowNonNumericNumbers": "true"})
     empty = raw.isNull() | (F.length(raw) == 0)
-    bad_utf8 = ~F.is_valid_utf8(text)
-    ts_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    return F.struct(empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
+                    F.when(~empty, parsed).alias("json"))
+
+
+def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
+    """Second decoding step: typed fields plus ``_error``.
+
+    ``_error`` is 'empty' for a null or zero-length payload, 'invalid_utf8' when
+    the bytes are not UTF-8, 'malformed' when the text is not a JSON object, a
+    field has the wrong type or a timestamp does not parse, else null.  On
+    'malformed' only the offending fields are null when the object parses.
+    """
+    p = F.col(parsed) if isinstance(parsed, str) else parsed
+    j = p["json"]
     typed = {}
     bad_ts = F.lit(False)
     for f in schema.fields:
-        c = parsed[f.name]
-        if f.name in ts_fields:
-            ok = c.rlike(_ISO_TS)
-            ts = F.when(ok, F.try_to_timestamp(c))
+        c = j[f.name]
+        if isinstance(f.dataType, T.TimestampType):
+            ts = F.when(c.rlike(_ISO_TS), F.try_to_timestamp(c))
             typed[f.name] = ts
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:
             typed[f.name] = c
-    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | bad_ts
-    error = (F.when(empty, F.lit("empty"))
-             .when(bad_utf8, F.lit("invalid_utf8"))
+    malformed = j.isNull() | j[_CORRUPT].isNotNull() | bad_ts
+    error = (F.when(p["empty"], F.lit("empty"))
+             .when(p["bad_utf8"], F.lit("invalid_utf8"))
              .when(malformed, F.lit("malformed")))
-    usable = ~empty & ~bad_utf8
+    usable = ~p["empty"] & ~p["bad_utf8"]
     out = [F.when(usable, typed[f.name]).alias(f.name) for f in schema.fields]
     return F.struct(*out, error.alias("_error"))
 
 
+def decode_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
+    """Struct of the decoded fields plus ``_error`` in one expression (see ``finish_payload``).
+
+    For large inputs prefer ``parse_payload`` and ``finish_payload`` in two selects.
+    """
+    return finish_payload(parse_payload(value, schema), schema)
+
+
 def key_text(key: str | Column = "key") -> Column:
     """Message key bytes as UTF-8 text."""
     k = F.col(key) if isinstance(key, str) else key

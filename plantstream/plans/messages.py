@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstream.functions.cleaning import clean_value, kind_code
-from plantstream.functions.messages import decode_payload, key_text
+from plantstream.functions.messages import finish_payload, key_text, parse_payload
 from plantstream.operators.cleaning import latest_per_key
 from plantstream.operators.eda import summary_aggs
 from plantstream.plans.common import tables
@@ -32,12 +32,12 @@ def decode_topic(messages: DataFrame, raw: bool = False) -> DataFrame:
 
     With ``raw`` the payload bytes are kept as ``raw_value``.
     """
-    d = decode_payload("value")
     extra = [F.col("value").alias("raw_value")] if raw else []
-    return messages.select("partition", "offset", "kafka_ts", key_text("key").alias("key"),
-                           *extra, d.alias("_d")).select(
-        "partition", "offset", "kafka_ts", "key", *(["raw_value"] if raw else []),
-        *[F.col("_d")[f].alias(f) for f in READING_FIELDS], F.col("_d._error").alias("_error"))
+    keep = ["partition", "offset", "kafka_ts", "key", *(["raw_value"] if raw else [])]
+    parsed = messages.select("partition", "offset", "kafka_ts", key_text("key").alias("key"),
+                             *extra, parse_payload("value").alias("_p"))
+    return parsed.select(*keep, finish_payload("_p").alias("_d")).select(
+        *keep, *[F.col("_d")[f].alias(f) for f in READING_FIELDS], F.col("_d._error").alias("_error"))
 
 
 def decoded(spark: SparkSession, source: Topic, raw: bool = False) -> DataFrame:

@@ -6,13 +6,11 @@ table's trend and a stream's live statistics.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def value_stats(value: str | Column) -> list[Column]:
@@ -69,44 +67,23 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: str) -> DataFrame
             .select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n"))
 
 
-_FIRST_STATE = T.StructType([
-    T.StructField("kafka_ts", T.TimestampType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-
-
 def dedup_first_delivery(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                          event_time: str, watermark: str, out_schema: T.StructType) -> DataFrame:
-    """Keep the first delivery (least ``order_cols``) of each group of copies.
-
-    State per group remembers the best delivery so far and is dropped once the
-    watermark on ``event_time`` passes it, so state stays bounded.  A row is
-    emitted whenever a group's best delivery improves; a sink keyed by the group
-    that keeps the least emitted delivery therefore holds exactly the first one.
+    """Candidate first deliveries (least ``order_cols``) of each group of copies.
+
+    Copies are grouped per tumbling window of ``event_time`` as long as the
+    watermark; state for a window is dropped once the watermark passes it, so
+    state stays bounded.  Each micro-batch emits the updated least delivery of
+    its groups.  Copies that straddle a window boundary give one candidate per
+    window, so a sink keyed by the group keeps the least candidate - exactly the
+    first delivery of copies that arrive within the watermark.
     """
-    names = [f.name for f in out_schema.fields]
-    timeout_ms = _interval_ms(watermark)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        best = pdf.sort_values(list(order_cols), kind="mergesort").iloc[0]
-        cand = tuple(best[c] for c in order_cols)
-        if state.exists:
-            old = state.get
-            if tuple(old) <= cand:
-                return
-        state.update(cand)
-        state.setTimeoutTimestamp(int(pd.Timestamp(best[event_time]).value // 1_000_000) + timeout_ms)
-        yield best[names].to_frame().T.astype({n: pdf[n].dtype for n in names})
-
+    carried = [f.name for f in out_schema.fields if f.name not in group_cols]
+    first = F.min_by(F.struct(*carried), F.struct(*order_cols))
     return (df.withWatermark(event_time, watermark)
-            .groupBy(*group_cols)
-            .applyInPandasWithState(step, out_schema, _FIRST_STATE, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .groupBy(*group_cols, F.window(event_time, watermark).alias("_w"))
+            .agg(first.alias("_f"))
+            .select(*group_cols, *[F.col("_f")[c].alias(c) for c in carried]))
 
 
 def _interval_ms(text: str) -> int:
