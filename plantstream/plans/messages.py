@@ -34,8 +34,10 @@ def decode_topic(messages: DataFrame, raw: bool = False) -> DataFrame:
     """
     extra = [F.col("value").alias("raw_value")] if raw else []
     keep = ["partition", "offset", "kafka_ts", "key", *(["raw_value"] if raw else [])]
-    parsed = messages.select("partition", "offset", "kafka_ts", key_text("key").alias("key"),
-                             *extra, parse_payload("value").alias("_p"))
+    # The parse comes out of a one-row generator: filters on decoded fields then
+    # stop above it instead of being pushed down and repeating the JSON parse.
+    parsed = messages.select("partition", "offset", "kafka_ts", key_text("key").alias("key"), *extra,
+                             F.inline(F.array(F.struct(parse_payload("value").alias("_p")))))
     return parsed.select(*keep, finish_payload("_p").alias("_d")).select(
         *keep, *[F.col("_d")[f].alias(f) for f in READING_FIELDS], F.col("_d._error").alias("_error"))
 

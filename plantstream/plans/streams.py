@@ -282,22 +282,17 @@ def run_landed_files(spark: SparkSession, landing: str, out: str) -> DataFrame:
     Each micro-batch writes its own folders, so a replayed batch overwrites
     itself and a restart neither skips nor repeats a file.
     """
-    from plantstream.plans.landing import read_landed
+    from plantstream.plans.landing import write_landed
 
     parsed = parse_lines_with_header(lines_with_header(landed_file_stream(spark, landing)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("gives_row") & F.col("reject_reason").isNull())
-        (good.select(*LANDED_COLUMNS, F.to_date("ts").alias("day"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/rows/batch_id={batch_id}"))
-        (batch.where(F.col("gives_row") & F.col("reject_reason").isNotNull())
-         .select("file_path", "line_no", "line", "reject_reason")
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        write_landed(batch, f"{out}/lines/batch_id={batch_id}", mode="overwrite")
 
     query = (parsed.writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_landed(spark, out)
+    return spark.read.parquet(f"{out}/lines").select(*LANDED_COLUMNS)
 
 
 # --- the events slice ------------------------------------------------------------------
