@@ -76,3 +76,36 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     pick = F.min_by if first else F.max_by
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     return (df.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select("_row.*"))
+
+
+def fill_missing(df: DataFrame, strategies: Mapping[str, object], by: Sequence[str] = ()) -> DataFrame:
+    """Fill nulls per column with a constant, or the column's mean or median.
+
+    ``strategies`` maps a column to ``"mean"``, ``"median"`` or ``("const", value)``.
+    Statistics are taken overall or per ``by`` group in one aggregation; an
+    all-null column (or group) has no mean or median and stays null.  Overall
+    statistics are one row, read once and applied as literals.
+    """
+    aggs = []
+    for c, how in strategies.items():
+        if how == "mean":
+            aggs.append(F.avg(c).alias(f"_fill_{c}"))
+        elif how == "median":
+            aggs.append(F.percentile(F.col(c), 0.5).alias(f"_fill_{c}"))
+    out = df
+    if aggs:
+        stats = df.groupBy(*by).agg(*aggs)
+        if by:
+            out = df.join(stats, list(by), "left")
+        else:
+            row = stats.first()
+            out = df.select("*", *[F.lit(row[f"_fill_{c}"]).alias(f"_fill_{c}") for c in strategies
+                                   if strategies[c] in ("mean", "median")])
+    for c, how in strategies.items():
+        if isinstance(how, tuple) and how[0] == "const":
+            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(how[1]).cast(df.schema[c].dataType)))
+        elif how in ("mean", "median"):
+            out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(df.schema[c].dataType)))
+        else:
+            raise ValueError(f"unknown fill strategy for {c}: {how!r}")
+    return out.drop(*[f"_fill_{c}" for c in strategies if not isinstance(strategies[c], tuple)])

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from plantstream.functions.messages import decode_json, encode_rows, key_text
 from plantstream.plans.common import tables
-from plantstream.session import scratch_dir, use_utc
-from plantstream.sources.topics import Topic, publish_topic, read_topic
+from plantstream.session import scratch_dir
+from plantstream.sources.topics import Topic, publish_topic, read_topic, replay_table
 from plantstream.tables import SENSOR_READINGS, SENSOR_REGISTRY
 
 READINGS_TOPIC = "sensor_data"
@@ -73,18 +73,10 @@ def replay_history(spark: SparkSession, folder: str, topic: Topic | None = None,
     by partition pruning, encoded and published, and finishes before the next
     starts.  Only the list of slice days reaches the driver.
     """
-    use_utc(spark)
     (r,) = tables(spark, folder, "sensor_readings")
     stage = stage or scratch_dir(spark, "replay-stage")
     topic = topic or scratch_dir(spark, "topic-sensor_data")
-    (r.where(F.col("ts").isNotNull()).withColumn("slice_day", F.to_date("ts"))
-     .write.mode("errorifexists").partitionBy("slice_day").parquet(stage))
-    staged_schema = T.StructType(SENSOR_READINGS.fields + [T.StructField("slice_day", T.DateType())])
-    staged = spark.read.schema(staged_schema).parquet(stage)
-    days = [row[0] for row in staged.select("slice_day").distinct().orderBy("slice_day").collect()]
-    for day in days:
-        part = staged.where(F.col("slice_day") == F.lit(day)).drop("slice_day")
-        publish_topic(reading_messages(part), topic)
+    replay_table(r, topic, "ts", F.to_date("ts"), reading_messages, stage)
     back = read_back(spark, topic, SENSOR_READINGS)
     return (back.groupBy(F.to_date("ts").alias("slice_day"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")))

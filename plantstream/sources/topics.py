@@ -114,3 +114,23 @@ def stream_topic(spark: SparkSession, source: Topic, max_messages_per_batch: int
     files = max(1, max_messages_per_batch // records_per_file)
     return (spark.readStream.schema(SENSOR_MESSAGES)
             .option("maxFilesPerTrigger", files).parquet(source))
+
+
+def replay_table(df: DataFrame, dest: Topic, ts: str, slice_expr, encode, stage: str) -> list:
+    """Backfill a topic from history in ascending event-time slices.
+
+    The rows are staged once, partitioned by slice, so each slice is later read
+    by partition pruning; slices are then encoded with ``encode`` and published
+    one after another, each finishing before the next starts.  Kafka orders
+    messages only within a partition, so order is promised between slices,
+    not within one.  Only the list of slice values reaches the driver.  Rows
+    whose ``ts`` is null are not replayed.  Returns the slices in order.
+    """
+    spark = df.sparkSession
+    (df.where(F.col(ts).isNotNull()).withColumn("_slice", slice_expr)
+     .write.mode("errorifexists").partitionBy("_slice").parquet(stage))
+    staged = spark.read.parquet(stage).select(*df.columns, "_slice")
+    slices = [r[0] for r in staged.select("_slice").distinct().orderBy("_slice").collect()]
+    for value in slices:
+        publish_topic(encode(staged.where(F.col("_slice") == F.lit(value)).drop("_slice")), dest)
+    return slices
