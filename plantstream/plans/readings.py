@@ -123,7 +123,7 @@ SELECT * FROM sensor_readings QUALIFY row_number() OVER (PARTITION BY reading_id
 """
 
 
-# --- registry and reference checks -----------------------------------------
+# --- registry and site checks ------ -----------------------------------------
 
 def normalize_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Registry with one spelling per code: serials, kinds, firmware, tags; location flattened."""

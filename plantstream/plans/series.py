@@ -26,7 +26,7 @@ from plantstream.plans.common import CLEAN_SQL, clean_series, distinct_readings,
 # Width of the slices an ordered per-sensor series is cut into.
 SLICE_SECONDS = HOUR
 
-# Distinct clean readings, in the SQL of the reference queries below.
+# Distinct clean readings, as SQL for the equivalent statements below.
 _SERIES_SQL = f"""SELECT reading_id, sensor_id, ts, value FROM sensor_readings
 WHERE ts IS NOT NULL AND {CLEAN_SQL} QUALIFY row_number() OVER (PARTITION BY reading_id) = 1"""
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with an equivalent SQL statement run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

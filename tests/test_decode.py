@@ -18,6 +18,7 @@ AB = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.Double
 
 
 def test_bad_payload_labels(spark):
+    # Made-up payloads, some deliberately corrupted, one per decoding rule.
     rows = [b'{"a":1,"b":2}', b"{}", b'{"a":1,"b":"x"}', b"{bad", b"", None, b"\xff",
             b'{"a":1,"b":NaN}', b"[1,2]", b'{"a":1.5,"b":2}', b'{"A":3}']
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, v binary")
@@ -51,7 +52,8 @@ _NUMS = ("value", "battery")
 _ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
 
 
-def reference_decode(v):
+def plain_decode(v):
+    """The decoding rules restated with the standard json module."""
     fields = dict.fromkeys(["reading_id", "sensor_id", "ts", "value", "unit", "quality", "battery", "seq"])
     if v is None or len(v) == 0:
         return fields, "empty"
@@ -91,7 +93,7 @@ def reference_decode(v):
 def test_topic_decoding_matches_independent_decoder(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     raw = spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")).select("partition", "offset", "value")
-    expected = {(r.partition, r.offset): reference_decode(r.value) for r in raw.collect()}
+    expected = {(r.partition, r.offset): plain_decode(r.value) for r in raw.collect()}
     got = decode_messages(spark, folder).collect()
     assert len(got) == len(expected)
     for r in got:

@@ -17,9 +17,9 @@ from plantstream.plans.streams import FIRST_DELIVERY
 DAY = dt.datetime(2024, 1, 1)
 
 
-def _files(spark, folder, batches, schema):
+def _files(spark, folder, batches, schema, first=0):
     """One Parquet file per micro-batch, with rising modification times."""
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(batches, start=first):
         d = os.path.join(folder, f"b{i}")
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(d)
         for f in os.listdir(d):
@@ -59,7 +59,9 @@ def test_sessions_split_on_long_silence(spark):
 
 def test_first_delivery_is_least_across_batches(spark):
     root = tempfile.mkdtemp()
-    ts = lambda s: DAY + dt.timedelta(seconds=s)
+    def ts(s):
+        return DAY + dt.timedelta(seconds=s)
+
     # Made-up deliveries: copy "b" arrives first in the stream but was stored later.
     batches = [[(b"k", b"x", 1, 5, ts(100)), (b"k", b"y", 0, 1, ts(50))],
                [(b"k", b"x", 0, 2, ts(40)), (None, b"x", 3, 1, ts(41))],
@@ -85,11 +87,12 @@ def test_running_state_equals_batch_and_survives_restart(spark):
     rows = [(i % 4, DAY + dt.timedelta(minutes=i), float(i % 7) if i % 11 else None, i) for i in range(200)]
     schema = "k long, ts timestamp, v double, id long"
     _files(spark, f"{root}/in", [rows[:80], rows[80:140]], schema)
-    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(f"{root}/in")
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(f"{root}/in")
+
     run_available(running_stats(stream(), ["k"], "v", ["ts", "id"]), f"{root}/sink", f"{root}/ck", "update")
-    _files(spark, f"{root}/in2", [rows[140:]], schema)
-    os.rename(f"{root}/in2/b0", f"{root}/in/b9")
+    _files(spark, f"{root}/in", [rows[140:]], schema, first=9)
     run_available(running_stats(stream(), ["k"], "v", ["ts", "id"]), f"{root}/sink", f"{root}/ck", "update")
     got = sorted(tuple(r) for r in read_updates(spark, f"{root}/sink", ["k"]).select(
         "k", "n", "mean", "min_value", "max_value", "last_ts", "last_value").collect())
