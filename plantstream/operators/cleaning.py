@@ -41,10 +41,11 @@ def filter_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[Da
 def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact median per group, by linear interpolation between order statistics.
 
-    Spark's ``percentile`` aggregates partially on the map side (value -> count
-    maps), so a hot group is combined before the shuffle.
+    Computed with ``exact_quantiles``, which stays distributed for a hot group.
     """
-    return df.groupBy(*keys).agg(F.percentile(F.col(value), 0.5).alias(name))
+    from plantstream.operators.quantiles import exact_quantiles
+
+    return exact_quantiles(df, value, keys, [0.5], "_m").select(*keys, F.col("_m")[0].alias(name))
 
 
 def fill_from_group_median(df: DataFrame, keys: Sequence[str], value: Column, filled: str,
@@ -82,25 +83,21 @@ def fill_missing(df: DataFrame, strategies: Mapping[str, object], by: Sequence[s
     """Fill nulls per column with a constant, or the column's mean or median.
 
     ``strategies`` maps a column to ``"mean"``, ``"median"`` or ``("const", value)``.
-    Statistics are taken overall or per ``by`` group in one aggregation; an
-    all-null column (or group) has no mean or median and stays null.  Overall
-    statistics are one row, read once and applied as literals.
+    Statistics are taken overall or per ``by`` group; an all-null column (or
+    group) has no mean or median and stays null.  Means come from one
+    aggregation, medians from ``exact_quantiles``; both are joined back per
+    group (overall statistics enter as scalar subqueries).
     """
-    aggs = []
-    for c, how in strategies.items():
-        if how == "mean":
-            aggs.append(F.avg(c).alias(f"_fill_{c}"))
-        elif how == "median":
-            aggs.append(F.percentile(F.col(c), 0.5).alias(f"_fill_{c}"))
+    from plantstream.operators.eda import join_groups
+
+    by = list(by)
     out = df
-    if aggs:
-        stats = df.groupBy(*by).agg(*aggs)
-        if by:
-            out = df.join(stats, list(by), "left")
-        else:
-            row = stats.first()
-            out = df.select("*", *[F.lit(row[f"_fill_{c}"]).alias(f"_fill_{c}") for c in strategies
-                                   if strategies[c] in ("mean", "median")])
+    means = [c for c, how in strategies.items() if how == "mean"]
+    if means:
+        out = join_groups(out, df.groupBy(*by).agg(*[F.avg(c).alias(f"_fill_{c}") for c in means]), by)
+    for c, how in strategies.items():
+        if how == "median":
+            out = join_groups(out, group_median(df, by, c, f"_fill_{c}"), by)
     for c, how in strategies.items():
         if isinstance(how, tuple) and how[0] == "const":
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(how[1]).cast(df.schema[c].dataType)))

@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantstream.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -37,13 +39,31 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: boo
     return out
 
 
-def summary_aggs(v: Column, exact: bool = True) -> list[Column]:
-    """n, mean, sample stddev, min, q1, median, q3, max over non-null ``v``."""
-    q = F.percentile(v, QUARTILES) if exact else F.percentile_approx(v, QUARTILES, 10_000)
-    return [
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min_value"), q.alias("_q"), F.max(v).alias("max_value"),
-    ]
+def moment_aggs(v: Column) -> list[Column]:
+    """n, mean, sample stddev, min and max over non-null ``v``."""
+    return [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+            F.min(v).alias("min_value"), F.max(v).alias("max_value")]
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join per-group results on group keys, a null key matching a null key."""
+    keys = list(keys)
+    if not keys:
+        row = right.select(F.struct(*right.columns).alias("_r")).scalar()
+        return left.select("*", *[row[c].alias(c) for c in right.columns])
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_k_{k}" for k in keys])
+
+
+def with_quartiles(stats: DataFrame, values: DataFrame, value: str, by: Sequence[str], exact: bool = True,
+                   probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Add ``_q``, the quantiles of ``value`` per group, to one row per group of ``stats``."""
+    if exact:
+        q = exact_quantiles(values, value, by, probs, "_q")
+    else:
+        q = values.groupBy(*by).agg(F.percentile_approx(value, list(probs), 10_000).alias("_q"))
+    return join_groups(stats, q, by)
 
 
 def _unpack_quartiles(df: DataFrame) -> DataFrame:
@@ -59,8 +79,9 @@ def numeric_summary(df: DataFrame, value: Column, by: Sequence[str] = (), exact:
 
     Groups whose values are all null still appear with n 0.
     """
-    agg = df.groupBy(*by).agg(*summary_aggs(value, exact))
-    return _unpack_quartiles(agg).select(*by, *SUMMARY_COLUMNS)
+    d = df.select(*by, value.alias("_v"))
+    stats = d.groupBy(*by).agg(*moment_aggs(F.col("_v")))
+    return _unpack_quartiles(with_quartiles(stats, d, "_v", by, exact)).select(*by, *SUMMARY_COLUMNS)
 
 
 def numeric_summary_long(df: DataFrame, measures: Sequence[str], by: Sequence[str] = (),
@@ -167,7 +188,7 @@ def category_correlations(cells: DataFrame, key_cols: Sequence[str], category: s
 
 def quartile_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
     """Exact q1 and q3 per group with the outlier fences q1 - k*IQR and q3 + k*IQR."""
-    q = df.groupBy(*by).agg(F.percentile(F.col(value), [0.25, 0.75]).alias("_q"))
+    q = exact_quantiles(df, value, by, [0.25, 0.75], "_q")
     return q.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
                     (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("_lo"),
                     (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("_hi"))
@@ -179,14 +200,6 @@ def flag_outliers(df: DataFrame, value: str, by: Sequence[str] = (), k: float =
     The fences are one row per group and joined back with null-safe keys.
     """
     v = F.col(value)
-    if not by:
-        q = df.select(F.percentile(v, [0.25, 0.75]).alias("_q"))
-        q1, q3 = q.select(F.col("_q")[0]).scalar(), q.select(F.col("_q")[1]).scalar()
-        joined = df.select("*", q1.alias("q1"), q3.alias("q3"),
-                           (q1 - k * (q3 - q1)).alias("_lo"), (q3 + k * (q3 - q1)).alias("_hi"))
-    else:
-        fences = quartile_fences(df, value, by, k)
-        cond = [df[c].eqNullSafe(fences[c]) for c in by]
-        joined = df.join(fences, cond, "left").drop(*[fences[c] for c in by])
+    joined = join_groups(df, quartile_fences(df, value, by, k), by)
     return (joined.withColumn("is_outlier", F.coalesce((v < F.col("_lo")) | (v > F.col("_hi")), F.lit(False)))
             .drop("_lo", "_hi"))

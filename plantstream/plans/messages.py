@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantstream.functions.cleaning import clean_value, kind_code
 from plantstream.functions.messages import finish_payload, key_text, parse_payload
 from plantstream.operators.cleaning import latest_per_key
-from plantstream.operators.eda import summary_aggs
+from plantstream.operators.eda import moment_aggs, with_quartiles
 from plantstream.plans.common import tables
 from plantstream.session import scratch_dir, use_utc
 from plantstream.sources.topics import Topic, read_topic
@@ -122,8 +122,8 @@ def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     delay = (F.unix_micros("kafka_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     ok = d.where(F.col("_error").isNull() & F.col("ts").isNotNull()).select(
         F.date_trunc("hour", "kafka_ts").alias("hour"), delay.alias("delay"))
-    return (ok.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.percentile("delay", [0.5, 0.95]).alias("_q"),
-                                   F.max("delay").alias("max_delay"))
+    stats = ok.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("max_delay"))
+    return (with_quartiles(stats, ok, "delay", ["hour"], probs=[0.5, 0.95])
             .select("hour", "n", F.col("_q")[0].alias("p50_delay"), F.col("_q")[1].alias("p95_delay"), "max_delay"))
 
 
@@ -190,9 +190,10 @@ def batch_eda_report(spark: SparkSession, folder: str, out: str | None = None) -
     (g,) = tables(spark, folder, "sensor_registry")
     j = cur.join(g.select("sensor_id", kind_code("sensor_kind").alias("kind"), "unit"), "sensor_id")
     j = j.withColumn("v", clean_value("value"))
-    stats = (j.groupBy("kind", "unit")
-             .agg(F.count(F.lit(1)).alias("n_readings"), F.count_distinct("sensor_id").alias("n_sensors"),
-                  *summary_aggs(F.col("v")))
+    stats = j.groupBy("kind", "unit").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_distinct("sensor_id").alias("n_sensors"),
+        *moment_aggs(F.col("v")))
+    stats = (with_quartiles(stats, j, "v", ["kind", "unit"])
              .select("kind", "unit", "n_readings", "n_sensors", F.col("n").alias("n_clean"), "mean", "stddev",
                      "min_value", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                      F.col("_q")[2].alias("q3"), "max_value"))

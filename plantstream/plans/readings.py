@@ -14,6 +14,7 @@ from plantstream.operators.eda import (
     numeric_summary,
     profile_columns,
     value_counts,
+    with_quartiles,
 )
 from plantstream.plans.common import CLEAN_SQL, distinct_readings, tables, with_kind
 from plantstream.session import scratch_dir
@@ -356,9 +357,9 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     d = distinct_readings(r.where(F.col("ts").isNotNull()).select("reading_id", "ts", "received_at"))
     lag = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     d = d.select(F.to_date("ts").alias("day"), lag.alias("lag"))
-    q = F.percentile("lag", [0.5, 0.99])
-    return (d.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max("lag").alias("max_lag"),
+    stats = d.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.max("lag").alias("max_lag"),
                                  F.count(F.when(F.col("lag") > 600, 1)).alias("n_late"))
+    return (with_quartiles(stats, d, "lag", ["day"], probs=[0.5, 0.99])
             .select("day", "n", F.col("_q")[0].alias("median_lag"), F.col("_q")[1].alias("p99_lag"),
                     "max_lag", "n_late"))
 
