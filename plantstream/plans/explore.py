@@ -114,8 +114,11 @@ def sensor_profile_clusters(spark: SparkSession, folder: str, k: int = 6, seed:
             .select("sensor_id", "kind", "n_hours", F.col("cluster").cast("int"), dist.alias("distance")))
 
 
-def forecast_next_day(spark: SparkSession, folder: str, history_days: int = 7) -> DataFrame:
-    """Forecast each sensor's 24 hourly means for the UTC day after the data ends.
+def forecast_next_day(spark: SparkSession, folder: str, history_days: int = 7,
+                      until: str | None = None) -> DataFrame:
+    """Forecast each sensor's 24 hourly means for the UTC day after the data ends
+    (or, with ``until``, for the day starting at that UTC midnight, using only
+    readings before it - for checking against held-out data).
 
     Seasonal average: the forecast for an hour of the day is the mean of the
     sensor's hourly means at that hour over the last ``history_days`` days,
@@ -124,8 +127,11 @@ def forecast_next_day(spark: SparkSession, folder: str, history_days: int = 7) -
     """
     (r,) = tables(spark, folder, "sensor_readings")
     s = clean_series(r.select("reading_id", "sensor_id", "ts", "value"))
-    end = s.select(F.max("ts")).scalar()
-    day0 = F.date_trunc("day", end) + F.expr("INTERVAL 1 DAY")
+    if until is None:
+        day0 = F.date_trunc("day", s.select(F.max("ts")).scalar()) + F.expr("INTERVAL 1 DAY")
+    else:
+        day0 = F.to_timestamp(F.lit(until))
+        s = s.where(F.col("ts") < day0)
     since = day0 - F.expr(f"INTERVAL {history_days} DAYS")
     hourly = (s.where(F.col("ts") >= since)
               .groupBy("sensor_id", F.date_trunc("hour", "ts").alias("hour")).agg(F.avg("value").alias("m")))
