@@ -64,6 +64,23 @@ def check_readings(spark: SparkSession, folder: str) -> DataFrame:
     return check_rules(j, reading_rules())
 
 
+def readings_quality_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and UTC day: readings, and the share failing each validity rule.
+
+    Shows where bad data arises.  Readings without a site (unregistered sensors
+    or sensors without a site) form the null site; readings without ts the null
+    day.  One aggregation over the checked readings; the registry join is left
+    to the planner.
+    """
+    checked = check_readings(spark, folder)
+    (g,) = tables(spark, folder, "sensor_registry")
+    j = checked.join(g.select("sensor_id", F.col("site_id")), "sensor_id", "left")
+    names = [name for name, _ in reading_rules()]
+    return (j.groupBy("site_id", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("valid").cast("double")).alias("share_valid"),
+                 *[F.avg(F.array_contains("failed_rules", n).cast("double")).alias(f"share_{n}") for n in names]))
+
+
 def filter_valid_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split readings into a clean table and a quarantine of rejected rows.
 
@@ -95,6 +112,19 @@ SELECT reading_id, sensor_id, ts, value, len(failed_rules) = 0 AS valid, failed_
 """
 
 
+READINGS_QUALITY_BY_SITE_SQL = f"""
+WITH c AS ({FILTER_VALID_READINGS_SQL}),
+j AS (SELECT c.*, g.site_id FROM c LEFT JOIN sensor_registry g ON c.sensor_id = g.sensor_id)
+SELECT site_id, CAST(ts AS DATE) AS day, count(*) AS n, avg(CAST(valid AS DOUBLE)) AS share_valid,
+       avg(CAST(list_contains(failed_rules, 'has_ts') AS DOUBLE)) AS share_has_ts,
+       avg(CAST(list_contains(failed_rules, 'clean_value') AS DOUBLE)) AS share_clean_value,
+       avg(CAST(list_contains(failed_rules, 'registered') AS DOUBLE)) AS share_registered,
+       avg(CAST(list_contains(failed_rules, 'in_range') AS DOUBLE)) AS share_in_range,
+       avg(CAST(list_contains(failed_rules, 'not_bad') AS DOUBLE)) AS share_not_bad
+FROM j GROUP BY 1, 2
+"""
+
+
 def fill_missing_battery(spark: SparkSession, folder: str) -> DataFrame:
     """Missing or out-of-range battery charge filled with the sensor's median charge."""
     (r,) = tables(spark, folder, "sensor_readings")

@@ -1,12 +1,16 @@
 """A Parquet table kept current by merging batches of keyed messages (an upsert).
 
-Each merge writes a new snapshot version; the newest one is the table.  The
-positions of merged messages are logged, so merging a batch again finds no
-new message and changes nothing, and per-key message counts stay exact.
+Each merge writes a new version - the full snapshot plus the positions of the
+messages it merged - into a fresh folder, and marks the version committed only
+after both are written.  Readers see the newest committed version, so a merge
+that stops halfway leaves the table as it was.  Because merged positions are
+logged, merging a batch again finds no new message and changes nothing, and
+per-key message counts stay exact.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +26,34 @@ class LatestTable:
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
         self.order, self.ids, self.count_col = list(order), list(ids), count_col
 
-    def _read(self, sub: str) -> DataFrame | None:
+    def _commits(self) -> list:
         try:
-            return self.spark.read.parquet(f"{self.path}/{sub}")
+            marks = self.spark.read.parquet(f"{self.path}/commits/*/_committed")
         except AnalysisException:
-            return None
+            return []
+        return sorted((r.version, r.folder) for r in marks.collect())
 
     def version(self) -> int:
-        snaps = self._read("snapshots")
-        if snaps is None:
-            return 0
-        return int(snaps.agg(F.max("version")).first()[0] or 0)
+        commits = self._commits()
+        return commits[-1][0] if commits else 0
 
     def current(self) -> DataFrame | None:
-        v = self.version()
-        if v == 0:
+        commits = self._commits()
+        if not commits:
+            return None
+        return self.spark.read.parquet(f"{commits[-1][1]}/snapshot")
+
+    def _merged_ids(self, commits: list) -> DataFrame | None:
+        if not commits:
             return None
-        return self.spark.read.parquet(f"{self.path}/snapshots/version={v}")
+        return self.spark.read.parquet(*[f"{folder}/ids" for _, folder in commits])
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of messages; returns the version now current."""
-        seen = self._read("merged_ids")
+        commits = self._commits()
+        v = commits[-1][0] if commits else 0
+        seen = self._merged_ids(commits)
         new = batch if seen is None else batch.join(seen.select(*self.ids).distinct(), self.ids, "left_anti")
-        v = self.version()
         if new.isEmpty():
             return v
         fields = [c for c in batch.columns if c != self.key]
@@ -62,6 +71,9 @@ class LatestTable:
             merged = j.select(self.key, F.when(newer, F.col("_w")).otherwise(F.col("_o")).alias("_r"),
                               (F.coalesce("_c", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias(self.count_col)
                               ).select(self.key, "_r.*", self.count_col)
-        merged.write.mode("errorifexists").parquet(f"{self.path}/snapshots/version={v + 1}")
-        new.select(*self.ids).write.mode("errorifexists").parquet(f"{self.path}/merged_ids/version={v + 1}")
+        folder = f"{self.path}/commits/{v + 1:09d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(f"{folder}/snapshot")
+        new.select(*self.ids).write.mode("errorifexists").parquet(f"{folder}/ids")
+        (self.spark.createDataFrame([(v + 1, folder)], "version int, folder string")
+         .write.mode("errorifexists").parquet(f"{folder}/_committed"))
         return v + 1
