@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantstream.session import checkpoint_root
+from plantstream.session import materialize
 
-MAX_EXACT = 200_000
+MAX_EXACT = 1_000_000
 BUCKETS = 1024
 
 
@@ -40,8 +40,7 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Seque
         keys = ["_all"]
     # Several passes follow; materialise the narrow (keys, value) rows once, in
     # the cluster's checkpoint folder, instead of recomputing the input each time.
-    checkpoint_root(df.sparkSession)
-    v = v.checkpoint()
+    v = materialize(v, "quantile-input")
     sizes = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0]
     if largest is None:
@@ -77,7 +76,7 @@ def _targets(sizes: DataFrame, keys: list[str], probs: Sequence[float]) -> DataF
 
 def _small_groups(v: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
     """Every group holds at most max_exact values: sort each group's values once."""
-    sorted_vals = v.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_s"))
+    sorted_vals = v.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
     return (_join(targets, sorted_vals, keys)
             .select(*keys, "qi", "pos", "side", "rank", F.element_at("_s", (F.col("rank") + 1).cast("int")).alias("x")))
 
@@ -101,7 +100,7 @@ def _refine(v: DataFrame, keys: list[str], targets: DataFrame, max_exact: int, b
         located = (_join(open_t, hist, [*keys, "_iid"])
                    .where((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_c")))
                    .withColumn("_r", F.col("_r") - F.col("_before")))
-        located = located.checkpoint()
+        located = materialize(located, "quantile-located")
         resolved = located.where((F.col("_ja") == F.col("_jb")) | (F.col("_c") <= max_exact))
         equal = resolved.where(F.col("_ja") == F.col("_jb")).select(
             *keys, "qi", "pos", "side", "rank", F.col("_ja").alias("x"))
@@ -109,7 +108,7 @@ def _refine(v: DataFrame, keys: list[str], targets: DataFrame, max_exact: int, b
         if not small.isEmpty():
             cells = small.select(*keys, "_iid", "_j").distinct()
             vals = (_join(rows, cells, [*keys, "_iid", "_j"])
-                    .groupBy(*keys, "_iid", "_j").agg(F.array_sort(F.collect_list("_v")).alias("_s")))
+                    .groupBy(*keys, "_iid", "_j").agg(F.sort_array(F.collect_list("_v")).alias("_s")))
             equal = equal.unionByName(_join(small, vals, [*keys, "_iid", "_j"]).select(
                 *keys, "qi", "pos", "side", "rank", F.element_at("_s", (F.col("_r") + 1).cast("int")).alias("x")))
         done.append(equal)
@@ -120,8 +119,8 @@ def _refine(v: DataFrame, keys: list[str], targets: DataFrame, max_exact: int, b
         nxt = open_t.select(*keys, "_iid", "_j", "_ja", "_jb").distinct().withColumn(
             "_next", F.concat_ws(".", "_iid", F.col("_j").cast("string")))
         rows = (_join(rows, nxt, [*keys, "_iid", "_j"])
-                .select(*keys, "_v", F.col("_ja").alias("_a"), F.col("_jb").alias("_b"), F.col("_next").alias("_iid"))
-                .checkpoint())
+                .select(*keys, "_v", F.col("_ja").alias("_a"), F.col("_jb").alias("_b"), F.col("_next").alias("_iid")))
+        rows = materialize(rows, "quantile-rows")
         open_t = (_join(open_t, nxt.select(*keys, "_iid", "_j", "_next"), [*keys, "_iid", "_j"])
                   .select(*keys, "qi", "pos", "side", "rank", "_r", F.col("_next").alias("_iid")))
     out = done[0]

@@ -36,3 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path (not yet created) for one run of one job."""
     return f"{checkpoint_root(spark)}/plantstream/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared checkpoint
+    folder and return it read back: cuts the lineage, and later passes read
+    columnar files instead of recomputing ``df``."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
