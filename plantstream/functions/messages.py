@@ -42,12 +42,6 @@ _CORRUPT = "_corrupt_payload"
 _ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
-def encode_value(cols: list[str] | None = None) -> Column:
-    """JSON object of the given (default: all) columns as UTF-8 bytes."""
-    body = F.struct(*(cols or ["*"]))
-    return F.to_json(body, JSON_WRITE_OPTIONS).cast("binary")
-
-
 def encode_rows(df: DataFrame, topic: str, key: str | Column | None = None) -> DataFrame:
     """One message per row: key as decimal text bytes, value the row as JSON."""
     value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_WRITE_OPTIONS).cast("binary")

@@ -23,7 +23,7 @@ from plantstream.functions.messages import decode_json, encode_rows
 from plantstream.plans.common import tables
 from plantstream.plans.messages import decode_topic
 from plantstream.session import scratch_dir, use_utc
-from plantstream.sources.landing import LANDED_COLUMNS, lines_with_header, parse_lines_with_header
+from plantstream.sources.landing import LANDED_COLUMNS, lines_with_header, parse_lines_with_header, relative_path
 from plantstream.sources.topics import Topic, publish_topic, stream_topic
 from plantstream.streaming.sinks import read_appended, read_snapshot, read_updates, run_available
 from plantstream.streaming.stateful import dedup_first_delivery, running_stats, sessions, window_stats
@@ -266,14 +266,8 @@ def landed_file_stream(spark: SparkSession, landing: str) -> DataFrame:
     use_utc(spark)
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").load(landing)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    root = landing.rstrip("/").split("://")[-1].replace("file:", "")
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^[a-z]+:", ""), "^/*" + _quote(root.lstrip("/")) + "/", "")
-    return files.withColumn("file_path", rel)
-
-
-def _quote(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in s)
+             .select(relative_path(F.col("_metadata.file_path"), landing).alias("file_path"), "value"))
+    return files
 
 
 def run_landed_files(spark: SparkSession, landing: str, out: str) -> DataFrame:
@@ -287,7 +281,7 @@ def run_landed_files(spark: SparkSession, landing: str, out: str) -> DataFrame:
     parsed = parse_lines_with_header(lines_with_header(landed_file_stream(spark, landing)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_landed(batch, f"{out}/lines/batch_id={batch_id}", mode="overwrite")
+        write_landed(batch, f"{out}/lines/batch_id={batch_id}", mode="overwrite", rebalance=False)
 
     query = (parsed.writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
