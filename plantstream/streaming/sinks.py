@@ -24,24 +24,9 @@ from pyspark.sql import functions as F
 
 
 def run_available(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append",
-                  partition_by: Sequence[str] = (), query_name: str | None = None) -> None:
+                  partition_by: Sequence[str] = ()) -> None:
     """Process all data available now, then stop; resumable from ``checkpoint``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if mode == "append":
-        writer = writer.format("parquet").option("path", sink)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-    else:
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            w = batch.write.mode("overwrite")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(f"{sink}/batch_id={batch_id}")
-
-        writer = writer.foreachBatch(write_batch)
-    query = writer.trigger(availableNow=True).start()
+    query = write_stream(stream, sink, checkpoint, mode, {"availableNow": True}, partition_by)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -65,3 +50,28 @@ def read_snapshot(spark: SparkSession, sink: str) -> DataFrame:
     log = spark.read.parquet(sink)
     last = log.agg(F.max("batch_id")).first()[0]
     return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def write_stream(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append",
+                 trigger: dict | None = None, partition_by: Sequence[str] = (), fmt: str = "parquet"):
+    """Start a stream into a file sink (or an update/complete sink, see module notes)
+    under ``checkpoint``; returns the running query.
+
+    ``trigger`` takes DataStreamWriter.trigger keywords, e.g.
+    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}`` (the default).
+    A restart on the same checkpoint resumes where the query stopped.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
+    if mode == "append":
+        writer = writer.format(fmt).option("path", sink)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+    else:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            w = batch.write.mode("overwrite")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.format(fmt).save(f"{sink}/batch_id={batch_id}")
+
+        writer = writer.foreachBatch(write_batch)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

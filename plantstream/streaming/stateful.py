@@ -91,3 +91,10 @@ def _interval_ms(text: str) -> int:
     scale = {"second": 1_000, "seconds": 1_000, "minute": 60_000, "minutes": 60_000,
              "hour": 3_600_000, "hours": 3_600_000, "day": 86_400_000, "days": 86_400_000}[unit]
     return int(n) * scale
+
+
+def dedup_stream(df: DataFrame, keys: Sequence[str], ts: str, watermark: str) -> DataFrame:
+    """Drop repeated deliveries (equal ``keys``) arriving within ``watermark`` of the
+    first, keeping the first processed.  State per key lasts until the watermark
+    on ``ts`` passes it.  For "first by storage order" use ``dedup_first_delivery``."""
+    return df.withWatermark(ts, watermark).dropDuplicatesWithinWatermark(list(keys))

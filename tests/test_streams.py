@@ -100,3 +100,15 @@ def test_running_state_equals_batch_and_survives_restart(spark):
     exp = sorted(tuple(r) for r in running_stats(batch, ["k"], "v", ["ts", "id"]).select(
         "k", "n", "mean", "min_value", "max_value", "last_ts", "last_value").collect())
     assert got == exp
+
+
+def test_dedup_stream_within_watermark(spark):
+    from plantstream.streaming.stateful import dedup_stream
+
+    root = tempfile.mkdtemp()
+    rows = [[(1, _t(0, 0)), (1, _t(0, 1)), (2, _t(0, 2))], [(1, _t(0, 3)), (3, _t(0, 4))]]
+    src = _files(spark, f"{root}/in", rows, "k long, ts timestamp")
+    stream = spark.readStream.schema("k long, ts timestamp").option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    run_available(dedup_stream(stream, ["k"], "ts", "10 minutes"), f"{root}/sink", f"{root}/ck")
+    assert sorted(r.k for r in read_appended(spark, f"{root}/sink").collect()) == [1, 2, 3]
