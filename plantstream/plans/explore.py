@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantstream.functions.cleaning import is_clean
 from plantstream.operators.eda import correlations, numeric_summary_long
 from plantstream.plans.common import clean_series, distinct_readings, tables, with_kind
+from plantstream.session import materialize
 
 LINEITEM_MEASURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 
@@ -102,7 +103,9 @@ def sensor_profile_clusters(spark: SparkSession, folder: str, k: int = 6, seed:
 
     r, g = tables(spark, folder, "sensor_readings", "sensor_registry")
     prof = daily_profiles(clean_series(r.select("reading_id", "sensor_id", "ts", "value")))
-    prof = prof.where(F.col("n_hours") >= 12).withColumn("features", array_to_vector("profile"))
+    # Fitted over several passes and then scored: materialise the profiles once.
+    prof = materialize(prof.where(F.col("n_hours") >= 12), "sensor-profiles")
+    prof = prof.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prof)
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")

@@ -17,7 +17,7 @@ from plantstream.operators.eda import (
     with_quartiles,
 )
 from plantstream.plans.common import CLEAN_SQL, distinct_readings, tables, with_kind
-from plantstream.session import scratch_dir
+from plantstream.session import materialize, scratch_dir
 
 
 # --- cleaning -----------------------------------------------------------------
@@ -342,7 +342,8 @@ def kind_correlations(spark: SparkSession, folder: str) -> DataFrame:
     j = with_kind(ok, g.where(F.col("site_id").isNotNull()), "site_id", "unit")
     celsius = F.when(F.col("unit") == "F", (F.col("value") - 32) / 1.8).otherwise(F.col("value"))
     cells = j.groupBy("site_id", "kind", F.date_trunc("hour", "ts").alias("hour")).agg(F.avg(celsius).alias("m"))
-    return category_correlations(cells, ["site_id", "hour"], "kind", "m")
+    # The cells are read twice (kind names, then the pivot): materialise them once.
+    return category_correlations(materialize(cells, "kind-cells"), ["site_id", "hour"], "kind", "m")
 
 
 KIND_CORRELATIONS_SQL = f"""
