@@ -64,9 +64,12 @@ def sensor_running_state(messages: DataFrame) -> DataFrame:
     return running_stats(ok, ["sensor_id"], "value", ["ts", "kafka_ts", "partition", "offset"])
 
 
-def sensor_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def sensor_sessions(messages: DataFrame, gap: str = "30 minutes", watermark: str | None = None) -> DataFrame:
     """Activity sessions per sensor separated by silences longer than ``gap``."""
-    return sessions(usable(decode_topic(messages)), ["sensor_id"], "ts", gap)
+    ok = usable(decode_topic(messages))
+    if watermark:
+        ok = ok.withWatermark("ts", watermark)
+    return sessions(ok, ["sensor_id"], "ts", gap)
 
 
 FIRST_DELIVERY = T.StructType([
@@ -179,16 +182,22 @@ def run_stream_topic(spark: SparkSession, topic: Topic, out: str, **src) -> Data
 HOURLY_KEYS = ("sensor_id", "window_start")
 
 
-def run_sensor_hourly(spark: SparkSession, topic: Topic, out: str, **src) -> DataFrame:
-    """Streaming consumer: per-sensor hourly statistics kept in a checkpointed upsert sink."""
-    drain(sensor_hourly_stats(messages_stream(spark, topic, **src)), out, "update")
+def run_sensor_hourly(spark: SparkSession, topic: Topic, out: str, watermark: str | None = None,
+                      **src) -> DataFrame:
+    """Streaming consumer: per-sensor hourly statistics kept in a checkpointed upsert sink.
+
+    Without a watermark every window stays in state and late messages count;
+    with one, windows older than it are dropped from state.
+    """
+    drain(sensor_hourly_stats(messages_stream(spark, topic, **src), watermark), out, "update")
     return result(spark, out, "update", HOURLY_KEYS)
 
 
 def run_kind_windows(spark: SparkSession, topic: Topic, registry: DataFrame, out: str,
-                     slide: str | None = None, **src) -> DataFrame:
+                     slide: str | None = None, watermark: str | None = None, **src) -> DataFrame:
     """Per-kind windowed statistics (tumbling, or sliding by ``slide``), kept up to date."""
-    drain(kind_window_stats(messages_stream(spark, topic, **src), registry, "1 hour", slide), out, "update")
+    stats = kind_window_stats(messages_stream(spark, topic, **src), registry, "1 hour", slide, watermark)
+    drain(stats, out, "update")
     return result(spark, out, "update", ("kind", "window_start"))
 
 
@@ -215,10 +224,18 @@ def run_first_deliveries(spark: SparkSession, topic: Topic, out: str, watermark:
     return dec.select("partition", "offset", "kafka_ts", "reading_id", "sensor_id", "ts", "value")
 
 
-def run_sessions(spark: SparkSession, topic: Topic, out: str, gap: str = "30 minutes", **src) -> DataFrame:
-    """Activity sessions per sensor; complete mode, so merged sessions replace their parts."""
-    drain(sensor_sessions(messages_stream(spark, topic, **src), gap), out, "complete")
-    return result(spark, out, "complete")
+def run_sessions(spark: SparkSession, topic: Topic, out: str, gap: str = "30 minutes",
+                 watermark: str | None = None, **src) -> DataFrame:
+    """Activity sessions per sensor.
+
+    Without a watermark: complete mode, so merged sessions replace their parts
+    and every session stays in state.  With one: append mode, each session
+    emitted once the watermark passes its end and then dropped from state.
+    """
+    sess = sensor_sessions(messages_stream(spark, topic, **src), gap, watermark)
+    mode = "append" if watermark else "complete"
+    drain(sess, out, mode)
+    return result(spark, out, mode)
 
 
 def run_threshold_alerts(spark: SparkSession, topic: Topic, registry: DataFrame, out: str, **src) -> DataFrame:
