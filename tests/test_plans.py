@@ -11,6 +11,7 @@ from plantstream.plans import explore, messages, readings, series
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapGroupsInPandasWithState", "PythonUDF")
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def plan(df) -> str:
@@ -37,13 +38,17 @@ LAZY_JOBS = [
     series.step_changes, series.stuck_sensor_runs, series.hourly_grid_fill, series.sequence_gaps,
     messages.decode_messages, messages.end_to_end_latency, messages.dedup_redeliveries,
     explore.lineitem_summary_by_returnflag, explore.stratified_sample, explore.forecast_next_day,
+    explore.lineitem_correlations, readings.kind_correlations, readings.stale_sensors,
+    readings.orphan_readings, readings.readings_quality_by_site, series.top_noisy_sensors,
 ]
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
-def test_no_python_evaluation(spark, tiny, job):
-    p = plan(job(spark, tiny))
-    assert not [n for n in PYTHON_NODES if n in p]
+def test_no_python_evaluation_or_pair_joins(spark, tiny, job):
+    df = job(spark, tiny)
+    df.write.format("noop").mode("overwrite").save()
+    p = plan(df)
+    assert not [n for n in PYTHON_NODES + PAIR_NODES if n in p]
 
 
 def test_top_k_per_group_is_limited_before_shuffle(spark, tiny):
