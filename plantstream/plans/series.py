@@ -227,3 +227,28 @@ WITH d AS (SELECT DISTINCT sensor_id, seq FROM sensor_readings),
 l AS (SELECT sensor_id, lag(seq) OVER (PARTITION BY sensor_id ORDER BY seq) AS after_seq, seq AS next_seq FROM d)
 SELECT sensor_id, after_seq, next_seq, next_seq - after_seq - 1 AS missing FROM l WHERE next_seq - after_seq > 1
 """
+
+
+def sensor_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered sensor and UTC day with readings: distinct readings received,
+    readings expected from the nominal sample period, and their ratio.
+
+    Low coverage points at gateways or sensors that lose readings.
+    """
+    (r,) = tables(spark, folder, "sensor_readings")
+    (g,) = tables(spark, folder, "sensor_registry")
+    d = distinct_readings(r.where(F.col("ts").isNotNull()).select("reading_id", "sensor_id", "ts"))
+    per_day = d.groupBy("sensor_id", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    j = per_day.join(g.select("sensor_id", "sample_period_s"), "sensor_id")
+    expected = F.lit(86_400.0) / F.col("sample_period_s")
+    return j.select("sensor_id", "day", "n", expected.alias("expected"),
+                    F.try_divide(F.col("n"), expected).alias("coverage"))
+
+
+SENSOR_COVERAGE_DAILY_SQL = """
+WITH d AS (SELECT sensor_id, ts FROM sensor_readings WHERE ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY reading_id) = 1)
+SELECT d.sensor_id, CAST(d.ts AS DATE) AS day, count(*) AS n, 86400.0 / g.sample_period_s AS expected,
+       count(*) / (86400.0 / g.sample_period_s) AS coverage
+FROM d JOIN sensor_registry g ON d.sensor_id = g.sensor_id GROUP BY d.sensor_id, 2, g.sample_period_s
+"""
