@@ -27,13 +27,15 @@ def topic_of(folder: str) -> str:
     return table_path(folder, "sensor_messages")
 
 
-def decode_topic(messages: DataFrame, raw: bool = False) -> DataFrame:
+def decode_topic(messages: DataFrame, raw: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message: position, key as text, reading fields and ``_error``.
 
-    With ``raw`` the payload bytes are kept as ``raw_value``.
+    With ``raw`` the payload bytes are kept as ``raw_value``; ``carry`` names
+    further message columns to pass through.
     """
     extra = [F.col("value").alias("raw_value")] if raw else []
-    keep = ["partition", "offset", "kafka_ts", "key", *(["raw_value"] if raw else [])]
+    extra += [F.col(c) for c in carry]
+    keep = ["partition", "offset", "kafka_ts", "key", *(["raw_value"] if raw else []), *carry]
     # The parse comes out of a one-row generator: filters on decoded fields then
     # stop above it instead of being pushed down and repeating the JSON parse.
     parsed = messages.select("partition", "offset", "kafka_ts", key_text("key").alias("key"), *extra,
@@ -116,6 +118,21 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def gateway_daily_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer gateway (the ``producer`` header, null if absent) and UTC day of
+    storage: messages, the share that cannot be decoded, and the mean and greatest
+    delay from event time to storage over decodable messages with an event time."""
+    use_utc(spark)
+    m = read_topic(spark, topic_of(folder))
+    producer = F.get(F.filter("headers", lambda h: h["key"] == "producer"), 0)["value"].cast("string")
+    j = decode_topic(m.withColumn("gateway", producer), carry=("gateway",))
+    delay = F.when(F.col("_error").isNull() & F.col("ts").isNotNull(),
+                   (F.unix_micros("kafka_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0))
+    return (j.groupBy("gateway", F.to_date("kafka_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("_error").isNotNull().cast("double")).alias("share_bad"),
+                 F.avg(delay).alias("mean_delay"), F.max(delay).alias("max_delay")))
+
+
 def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distribution (by storage time) of the delay from event time to storage."""
     d = decoded(spark, topic_of(folder))

@@ -61,3 +61,11 @@ def test_top_k_per_group_is_limited_before_shuffle(spark, tiny):
 def test_payload_parsed_once(spark, tiny):
     assert plan(messages.end_to_end_latency(spark, tiny)).count("from_json") == 1
     assert plan(messages.unit_mismatch(spark, tiny)).count("from_json") == 1
+
+
+def test_ordered_work_is_partitioned_by_slice(spark, tiny):
+    for job in (series.step_changes, series.stuck_sensor_runs, series.rolling_hour_mean):
+        df = job(spark, tiny)
+        df.write.format("noop").mode("overwrite").save()
+        windows = [line for line in plan(df).splitlines() if "Window [" in line or "Window(" in line]
+        assert windows and all("_slice" in w or "_b" in w for w in windows if "sensor_id" in w), job.__name__

@@ -112,3 +112,25 @@ def test_stratified_sample_properties(spark, sf001):
     assert s.reading_id.is_unique
     assert s.groupby("kind").size().to_dict() == {k: min(50, n) for k, n in sizes.items()}
     assert sorted(s.reading_id) == sorted(again.reading_id)
+
+
+def test_gateway_daily_health(spark, sf001):
+    m = _messages(spark, sf001)
+    raw = spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet")).select(
+        "partition", "offset", "headers").collect()
+    gw = {(r.partition, r.offset): next((bytes(h.value).decode() for h in (r.headers or []) if h.key == "producer"),
+                                        None) for r in raw}
+    m["gateway"] = [gw[(p, o)] for p, o in zip(m.partition, m.offset)]
+    kts = pd.to_datetime(m.kafka_ts, utc=True).dt.tz_localize(None)
+    m["day"] = kts.dt.date
+    ok = m._error.isna() & m.ts.notna()
+    m["delay"] = np.where(ok, (kts - pd.to_datetime(m.ts.where(ok))).dt.total_seconds(), np.nan)
+    got = {(r.gateway, r.day): r for r in messages.gateway_daily_health(spark, sf001).collect()}
+    groups = m.groupby(["gateway", "day"], dropna=False)
+    assert len(got) == groups.ngroups
+    for (g, d), grp in groups:
+        r = got[(None if isinstance(g, float) else g, d)]
+        assert r.n == len(grp) and math.isclose(r.share_bad, grp._error.notna().mean())
+        if grp.delay.notna().any():
+            assert math.isclose(r.mean_delay, grp.delay.mean(), rel_tol=1e-9)
+            assert math.isclose(r.max_delay, grp.delay.max(), rel_tol=1e-12)
