@@ -73,3 +73,24 @@ def test_kafka_options():
     opts = t.reader_options()
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["subscribe"] == "sensor_data"
     assert opts["includeHeaders"] == "true" and opts["kafka.security.protocol"] == "SSL"
+
+
+def test_stop_midway_and_restart(spark):
+    import time
+
+    from plantstream.streaming.sinks import write_stream
+
+    root = tempfile.mkdtemp()
+    df = spark.range(60).select(F.col("id"), (F.col("id") * 0.5).alias("v"))
+    publish_topic(encode_rows(df.repartition(1), "t", key="id"), f"{root}/topic", records_per_file=5)
+    q = write_stream(stream_topic(spark, f"{root}/topic", 5, 5), f"{root}/sink", f"{root}/ck",
+                     trigger={"processingTime": "200 milliseconds"})
+    deadline = time.time() + 120
+    while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"]]) < 3:
+        time.sleep(0.2)
+    q.stop()
+    part = read_appended(spark, f"{root}/sink").count()
+    assert 0 < part < 60
+    run_available(stream_topic(spark, f"{root}/topic", 5, 5), f"{root}/sink", f"{root}/ck")
+    out = read_appended(spark, f"{root}/sink")
+    assert out.count() == 60 == out.select("key").distinct().count()
