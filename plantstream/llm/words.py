@@ -7,10 +7,13 @@ object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Texts are hashed in groups of about this many bytes, to bound a task's memory.
 GROUP_BYTES = 2_000_000
@@ -80,3 +83,23 @@ def text_groups(
             if size >= GROUP_BYTES or i == len(texts) - 1:
                 yield batch.slice(start, i + 1 - start), texts[start : i + 1]
                 start, size = i + 1, 0
+
+
+def add_columns(
+    docs: DataFrame, fields: str, compute: Callable[[list[bytes]], list], keep: list[str] | None = None
+) -> DataFrame:
+    """Columns computed from the ``text`` of each row, beside the columns to ``keep`` (all
+    by default).  They replace columns of the same names."""
+    added = T.StructType.fromDDL(fields)
+    names = [f.name for f in added]
+    kept = [f for f in docs.schema if f.name in (keep or docs.columns) and f.name not in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            new = [pa.array(x, to_arrow_type(f.dataType)) for f, x in zip(added, compute(texts), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[f.name] for f in kept), *new], [*(f.name for f in kept), *names]
+            )
+
+    read = dict.fromkeys([*(f.name for f in kept), "text"])
+    return docs.select(*read).mapInArrow(run, T.StructType([*kept, *added]))
