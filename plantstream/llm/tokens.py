@@ -1,4 +1,4 @@
-"""Token ids of many texts at once, for tokenizers that never join what white space parts.
+"""Token ids of many texts at once, for tokenizers whose tokens never span two words.
 
 Words repeat, so each worker process keeps the ids of the words that it has met, in sorted
 arrays, and runs the tokenizer on new words only.
@@ -26,53 +26,36 @@ def _ranges(starts: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - (total - size), size)
 
 
-class WordTokens:
-    """Encodes texts with a word-level tokenizer given as the content of its JSON file.  It
-    has to treat every digit as a word of its own."""
+class WordMemory:
+    """Encodes texts word by word.  What a word is, and its ids, are up to the subclasses."""
 
-    def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        (self.mark,) = self._encode([MARK])[0]
+    def __init__(self) -> None:
         self._forget()
 
+    def split(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Joined bytes, starts and ends of the words, and bounds of each text among them."""
+        return split_words(texts)
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' positions in the order in which they were encoded, how many ids each
+        one has, and all ids."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.pool = np.empty(1 << 16, np.uint32)
         self.used = 0
         # Large and small tables of sorted word hashes, with the place of their ids.
         self.tables = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))] * 2
 
-    def _encode(self, words: list[bytes]) -> list[list[int]]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words and add them to the small table."""
-        marked = np.array([MARK in w for w in words])
-        plain = np.flatnonzero(~marked)
-        lines = [plain[i : i + LINE] for i in range(0, len(plain), LINE)]
-        encoded = self._encode([(b" " + MARK + b" ").join([words[i] for i in line]) for line in lines])
-        alone = np.flatnonzero(marked)
-        order, sizes, ids = [*lines, alone], [], []
-        for line in encoded:
-            own = np.array(line, np.uint32)
-            ends = np.flatnonzero(np.append(own, self.mark) == self.mark)
-            sizes.append(np.diff(ends, prepend=-1) - 1)
-            ids.append(own[own != self.mark])
-        single = self._encode([words[i] for i in alone])
-        sizes.append(np.array([len(x) for x in single], np.int64))
-        ids += [np.array(x, np.uint32) for x in single]
-        size, new = np.concatenate(sizes), np.concatenate(ids)
+        order, size, new = self.encode_words(words)
         while self.used + len(new) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
         self.pool[self.used : self.used + len(new)] = new
         at = self.used + np.cumsum(size) - size
         self.used += len(new)
-        added = hashes[np.concatenate(order)], at, size
-        self.tables[1] = self._merged(self.tables[1], added)
+        self.tables[1] = self._merged(self.tables[1], (hashes[order], at, size))
         if len(self.tables[1][0]) > 50_000 + len(self.tables[0][0]) // 4:
             self.tables = [self._merged(*self.tables), tuple(x[:0] for x in self.tables[1])]
 
@@ -96,7 +79,7 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text."""
-        data, starts, ends, bounds = split_words(texts)
+        data, starts, ends, bounds = self.split(texts)
         hashes, first, of = np.unique(
             range_hashes(_EXACT[data], starts, ends), return_index=True, return_inverse=True
         )
@@ -111,3 +94,35 @@ class WordTokens:
         ids = self.pool[_ranges(at[of], size[of])]
         total = np.concatenate([[0], np.cumsum(size[of])])[bounds]
         return [ids[a:b] for a, b in zip(total[:-1], total[1:], strict=True)]
+
+
+class WordTokens(WordMemory):
+    """A word-level tokenizer, given as the content of its JSON file.  Its words end at white
+    space, and every digit is a word of its own."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        (self.mark,) = self._ids([MARK])[0]
+
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        decoded = [t.decode("utf-8", "replace") for t in texts]
+        found = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(x.ids, np.uint32) for x in found]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marked = np.array([MARK in w for w in words])
+        plain, alone = np.flatnonzero(~marked), np.flatnonzero(marked)
+        lines = [plain[i : i + LINE] for i in range(0, len(plain), LINE)]
+        sizes, ids = [], []
+        for own in self._ids([(b" " + MARK + b" ").join([words[i] for i in line]) for line in lines]):
+            ends = np.flatnonzero(np.append(own, self.mark) == self.mark)
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(own[own != self.mark])
+        single = self._ids([words[i] for i in alone])
+        sizes.append(np.array([len(x) for x in single], np.int64))
+        return np.concatenate([plain, alone]), np.concatenate(sizes), np.concatenate([*ids, *single])
