@@ -238,42 +238,70 @@ def known_shapes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_runs(texts: DataFrame) -> DataFrame:
+    """Add the known shapes as ``base``, and as ``runs`` all runs of encoding characters with
+    their verdicts."""
+    found = _with_matches(known_shapes(texts), "random", RUN)
+    runs = F.transform(
+        "random",
+        lambda s: F.struct(
+            s.start.alias("start"), s.end.alias("end"), randomness(s.found).alias("verdict")
+        ),
+    )
+    base = F.array_sort(F.concat(*(_labelled(k, F.col(k)) for k in KINDS[:3])))
+    return found.withColumns({"base": base, "runs": runs}).drop(*KINDS)
+
+
+def _all_spans(limits: dict[int, int]) -> Column:
+    """The known shapes, and the runs outside of them that reach the step for their length."""
+    if not limits:
+        return F.col("base")
+    least = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
+    passed = F.filter("runs", lambda s: s.verdict.step >= least[s.verdict.length_class])
+    apart = F.filter(
+        passed, lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (b.end > s.start))
+    )
+    return F.array_sort(F.concat("base", _labelled("random", apart)))
+
+
+def _limits(found: DataFrame, false_share: float) -> dict[int, int]:
+    verdicts = found.select(F.explode("runs.verdict").alias("v"))
+    return _accepted_steps(verdicts.select("v.length_class", "v.step"), false_share)
+
+
 def scan_secrets(docs: DataFrame, keys: list[str], false_share: float = 0.01) -> DataFrame:
     """Per row of ``docs`` (with a ``text``), its ``keys`` and two sorted arrays of
     (start, rank, end, kind): ``base`` holds the known shapes, ``spans`` also the
     random-looking strings outside of them.  Positions count code points; the end is
     exclusive."""
     texts = docs.select(*keys, F.coalesce("text", F.lit("")).alias("text"))
-    found = _with_matches(known_shapes(texts), "random", RUN)
-    narrow = found.select(
-        *keys,
-        F.array_sort(
-            F.concat(*(_labelled(k, F.col(k)) for k in KINDS[:3]))
-        ).alias("base"),
-        F.transform(
-            "random",
-            lambda s: F.struct(
-                s.start.alias("start"), s.end.alias("end"), randomness(s.found).alias("verdict")
-            ),
-        ).alias("runs"),
-    )
-    narrow = materialize(narrow, "secret-spans")
-    runs = narrow.select(F.explode("runs.verdict").alias("v")).select("v.length_class", "v.step")
-    at = _accepted_steps(runs, false_share)
-    limits = F.create_map(*(F.lit(x) for pair in at.items() for x in pair)) if at else None
-    passed = (
-        F.filter(
-            F.filter("runs", lambda s: s.verdict.step >= limits[s.verdict.length_class]),
-            lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (b.end > s.start)),
+    found = materialize(_with_runs(texts).select(*keys, "base", "runs"), "secret-spans")
+    return found.select(*keys, "base", _all_spans(_limits(found, false_share)).alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_share: float = 0.01) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; null texts stay null.  The
+    texts are read twice, but they don't leave their partition."""
+    runs = materialize(_with_runs(docs.select("text")).select("runs"), "encoded-runs")
+    # Other columns wait in a struct, where their names can't clash.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    spans = _all_spans(_limits(runs, false_share))
+    found = _with_runs(rows).select("row", "text", spans.alias("spans"))
+
+    def cut(acc: Column, s: Column) -> Column:
+        before = F.substring(F.col("text"), (acc.at + 1).cast("int"), (s.start - acc.at).cast("int"))
+        return F.struct(
+            F.greatest(acc.at, s.end).alias("at"),
+            F.when(s.start >= acc.at, F.concat(acc.parts, F.array(before, F.lit(mark))))
+            .otherwise(acc.parts)
+            .alias("parts"),
         )
-        if at
-        else F.slice("runs", 1, 0)
-    )
-    return narrow.select(
-        *keys,
-        "base",
-        F.array_sort(F.concat("base", _labelled("random", passed))).alias("spans"),
-    )
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda acc: F.concat(F.array_join(acc.parts, ""), F.col("text").substr(acc.at.cast("int") + 1, F.lit(2**31 - 1)))
+    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, rest)).otherwise(F.col("text"))
+    found = found.select("row", clean.alias("clean"))
+    return found.select(*(F.col("clean").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:

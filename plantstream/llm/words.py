@@ -32,7 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _LETTER = np.arange(256)
 _LETTER[ord("A") : ord("Z") + 1] += 32
-_CODE = mix((_LETTER.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+#: A random-looking number for each byte, the same for A-Z as for a-z.
+LOWER_CODES = mix((_LETTER.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -67,7 +68,7 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and the bounds of each text among them."""
     data, starts, ends, bounds = split_words(texts)
-    return range_hashes(_CODE[data], starts, ends), bounds
+    return range_hashes(LOWER_CODES[data], starts, ends), bounds
 
 
 def text_groups(
