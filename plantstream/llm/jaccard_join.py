@@ -25,6 +25,7 @@ the links of all of its texts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,7 +53,8 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
         rolled = mix(rolled * _U(31) + words[i : i + len(rolled)])
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - start >= SHINGLE:
-            yield np.unique(rolled[start : end - SHINGLE + 1])
+            own = np.sort(rolled[start : end - SHINGLE + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
         elif end > start:
             whole = np.full(1, end - start, np.uint64)
             for word in words[start:end]:
@@ -67,26 +69,32 @@ def _band(size: int) -> int:
     return (size.bit_length() - 1) // 2
 
 
-def sketch(hashes: np.ndarray, band: int) -> tuple[np.ndarray, bytes]:
+@functools.cache
+def _cell_names(n: int) -> np.ndarray:
+    """A random-looking number for each cell, different in each band."""
+    return mix(np.arange(n, dtype=np.uint64) + _U(n << 32))
+
+
+def sketch(hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells to join on, and the bit sketch, of one set in one band."""
     least = 4**band
     n_cells = max(2, least * 3 // 2)
     # Hashes are sorted, so those of a cell are next to each other.
     cell = ((hashes >> _U(32)) * _U(n_cells) >> _U(32)).astype(np.int64)
     counts = np.bincount(cell, minlength=n_cells)
-    content = np.zeros(n_cells, np.uint64)
-    first = np.flatnonzero(np.diff(cell, prepend=-1))
-    content[cell[first]] = np.bitwise_xor.reduceat(hashes, first)
-    name = mix(mix(content) + np.arange(n_cells, dtype=np.uint64) * _U(977) + _U(band))
+    content = _cell_names(n_cells).copy()
+    first = (np.cumsum(counts) - counts)[counts > 0]
+    content[counts > 0] ^= np.bitwise_xor.reduceat(hashes, first)
     fullest_first = (_U(255) - np.minimum(counts, 255).astype(np.uint64)) << _U(56)
-    order = fullest_first | name >> _U(8)
+    order = fullest_first | mix(content) >> _U(8)
     most_different = len(hashes) * (100 - PERCENT) // PERCENT
-    keys = np.sort(order)[: most_different + 1]
-    bits = np.bincount((hashes & _U(8 * least - 1)).astype(np.int64), minlength=8 * least) & 1
-    return keys.view(np.int64), np.packbits(bits.astype(np.uint8)).tobytes()
+    keys = np.partition(order, min(most_different, n_cells - 1))[: most_different + 1]
+    width = max(64, 8 * least)
+    bits = np.bincount((hashes & _U(width - 1)).astype(np.int64), minlength=width) & 1
+    return keys.view(np.int64), np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-_SKETCHES = "doc_id long, own boolean, n int, low long, high long, band int, bits binary, cells array<long>"
+_SKETCHES = "doc_id long, own boolean, n int, low long, high long, band int, bits array<long>, cells array<long>"
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +114,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 rows.append((doc_id, band == own, n, low, high, band, bits, cells))
         names = [field.split()[0] for field in _SKETCHES.split(", ")]
         kinds = [
-            pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(),
+            pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.int32(),
+            pa.list_(pa.int64()),
             pa.list_(pa.int64()),
         ]
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
@@ -125,13 +134,8 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distance(a: str, b: str) -> F.Column:
     """Hamming distance of two bit sketches."""
-    # Eight bytes at a time, as integers.
-    word = lambda bits, i: F.conv(F.hex(F.substring(bits, i * 4 + 1, 4)), 16, 10).cast("long")
-    return F.aggregate(
-        F.sequence(F.lit(0), F.floor((F.octet_length(a) - 1) / 4).cast("int")),
-        F.lit(0),
-        lambda acc, i: acc + F.bit_count(word(F.col(a), i).bitwiseXOR(word(F.col(b), i))),
-    )
+    apart = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
 
 
 def _linked(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
