@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 SENTINEL = -9999.0
 
 
+# Every character that Unicode counts as white space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,14 +41,19 @@ def in_percent(c: str | Column) -> Column:
     return F.when((v >= 0) & (v <= 100), v)
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def code(c: str | Column) -> Column:
     """Text code trimmed and lower-cased; empty text becomes null."""
-    return F.nullif(F.lower(F.trim(_col(c))), F.lit(""))
+    return F.nullif(F.lower(trimmed(c)), F.lit(""))
 
 
 def kind_code(c: str | Column) -> Column:
     """Sensor kind as one spelling: trimmed and lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(trimmed(c))
 
 
 def unit_code(c: str | Column) -> Column:

@@ -8,6 +8,8 @@ Decoding never drops a message: bad payloads are labelled in ``_error``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,17 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
+def _wrong_kind(fields: list[T.StructField]) -> str:
+    """Pattern for a field whose JSON value is of another kind: a text field without
+    quotes, or a number with them."""
+    is_text = {T.StringType(), T.TimestampType()}
+    texts = "|".join(re.escape(f.name) for f in fields if f.dataType in is_text)
+    numbers = "|".join(re.escape(f.name) for f in fields if f.dataType not in is_text)
+    parts = [rf'"(?:{texts})"\s*:\s*(?:[^"\sn]|n(?!ull))' if texts else "",
+             rf'"(?:{numbers})"\s*:\s*"' if numbers else ""]
+    return "|".join(p for p in parts if p)
+
+
 def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
     """First decoding step: the lenient JSON parse plus the byte-level checks.
 
@@ -79,7 +92,9 @@ def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                           "allowNonNumericNumbers": "true"})
     empty = raw.isNull() | (F.length(raw) == 0)
-    return F.struct(empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
+    # The parser is lenient about kinds of values, and about text after the object.
+    odd = text.rlike(_wrong_kind(schema.fields)) | ~text.rlike(r"\}\s*$")
+    return F.struct(F.when(odd, text).alias("odd"), empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
                     F.when(~empty, parsed).alias("json"))
 
 
@@ -103,7 +118,9 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:
             typed[f.name] = c
-    malformed = j.isNull() | j[_CORRUPT].isNotNull() | bad_ts
+        of_kind = p["odd"].isNull() | ~p["odd"].rlike(_wrong_kind([f]))
+        typed[f.name] = F.when(of_kind, typed[f.name])
+    malformed = j.isNull() | p["odd"].isNotNull() | j[_CORRUPT].isNotNull() | bad_ts
     error = (F.when(p["empty"], F.lit("empty"))
              .when(p["bad_utf8"], F.lit("invalid_utf8"))
              .when(malformed, F.lit("malformed")))

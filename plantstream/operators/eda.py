@@ -116,9 +116,10 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between the least and greatest value, empty bins included.
 
     Bin i covers [lo + i*w, lo + (i+1)*w); the last also holds the maximum.  A
-    constant column gives the single bin 0.  Null and NaN are left out.
+    constant column gives the single bin 0.  Null, NaN and infinite values are left out.
     """
-    vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = df.select(F.col(col).alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))))
     lo = vals.select(F.min("v")).scalar()
     hi = vals.select(F.max("v")).scalar()
     w = (hi - lo) / F.lit(float(bins))

@@ -1,17 +1,16 @@
-"""Exact quantiles that stay distributed for large groups.
+"""Exact quantiles that stay distributed for groups of any size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which a large group of continuous values cannot afford.
-Here each needed order statistic is located by histogram refinement instead:
-count the group's values per bucket of its range, keep only the bucket that
-holds the wanted rank, and repeat inside it.  Every round is an ordinary
-distributed aggregation over the rows still in play, which shrink by about
-the bucket count per round; once a bucket holds at most ``max_exact`` values
-(a checked bound) those values are sorted directly.
+Here equal values are counted first, and the counts are range-partitioned by
+group and value.  A value's rank is then the number of rows in the earlier
+ranges of its group plus a running total within its own range, so no task holds
+more than one range.
 
 Quantiles use linear interpolation between order statistics, as
 ``percentile`` and SQL ``quantile_cont`` do: position h = (n - 1) * p, and the
-result interpolates the values of rank floor(h) and ceil(h).
+result interpolates the values of rank floor(h) and ceil(h).  Infinite values
+rank like any others.
 """
 
 from __future__ import annotations
@@ -23,120 +22,46 @@ from pyspark.sql import functions as F
 
 from plantstream.session import materialize
 
-MAX_EXACT = 1_000_000
-BUCKETS = 1024
-
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], probs: Sequence[float],
-                    name: str = "quantiles", max_exact: int = MAX_EXACT, buckets: int = BUCKETS) -> DataFrame:
+                    name: str = "quantiles") -> DataFrame:
     """One row per group with at least one non-null value: keys and ``name``, an
     array with one exact quantile per entry of ``probs``."""
-    keys = list(keys)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    overall = not keys
-    if overall:
+    names = list(keys)
+    v = df.select(*names, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if not names:
         # One group: a key computed from the rows (always 0) keeps every join an equi-join.
         v = v.withColumn("_all", F.when(F.col("_v").isNull(), 1).otherwise(0))
-        keys = ["_all"]
-    # Several passes follow; materialise the narrow (keys, value) rows once, in
-    # the cluster's checkpoint folder, instead of recomputing the input each time.
-    v = materialize(v, "quantile-input")
-    sizes = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0]
-    if largest is None:
-        spark = df.sparkSession
-        schema = df.select(*[k for k in keys if not overall]).schema.add(name, "array<double>")
-        return spark.createDataFrame([], schema)
-    targets = _targets(sizes, keys, probs)
-    if largest <= max_exact:
-        ranks = _small_groups(v, keys, targets)
-    else:
-        ranks = _refine(v, keys, targets, max_exact, buckets)
-    out = _interpolate(ranks, keys, len(probs), name)
-    return out.drop("_all") if overall else out
+        names = ["_all"]
+    counts = v.groupBy(*names, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Written once, so that a row keeps the number of its range in all later steps.
+    counts = materialize(counts.repartitionByRange(*names, "_v").withColumn("_range", F.spark_partition_id()),
+                         "quantile-counts")
+    ranges = counts.groupBy(*names, "_range").agg(F.sum("_c").alias("_rows"))
+    in_group = Window.partitionBy(*names)
+    earlier = in_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*names, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_rows").over(in_group).alias("_n"))
+    so_far = Window.partitionBy(*names, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = _join(counts.withColumn("_upto", F.sum("_c").over(so_far)), ranges, [*names, "_range"])
+    upto = F.col("_before") + F.col("_upto")
+
+    def at(rank):
+        """The value of that rank, from the one row that covers it."""
+        return F.max(F.when((rank >= upto - F.col("_c")) & (rank < upto), F.col("_v")))
+
+    found = []
+    for p in probs:
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        found.append(F.struct(at(F.floor(pos)).alias("lo"), at(F.ceil(pos)).alias("hi"),
+                              F.max(pos - F.floor(pos)).alias("share")))
+    out = ranked.groupBy(*names).agg(F.array(*found).alias("_found"))
+    between = F.transform("_found", lambda x: F.when(x.lo == x.hi, x.lo).otherwise(
+        (1 - x.share) * x.lo + x.share * x.hi))
+    return out.select(*keys, between.alias(name))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join on ``keys`` where a null key matches a null key (group keys may be null)."""
     r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     return left.join(r, [left[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys]).drop(*[f"_rk_{k}" for k in keys])
-
-
-def _targets(sizes: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
-    """Per group and quantile: the two ranks to interpolate between (0-based)."""
-    rows = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    t = sizes.select(*keys, "_n", F.inline(rows))
-    pos = (F.col("_n") - 1) * F.col("p")
-    t = t.select(*keys, "qi", pos.alias("pos"), F.floor(pos).cast("long").alias("lo"),
-                 F.ceil(pos).cast("long").alias("hi"))
-    return t.select(*keys, "qi", "pos", F.inline(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("lo").alias("rank")),
-        F.struct(F.lit(1).alias("side"), F.col("hi").alias("rank")))))
-
-
-def _small_groups(v: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """Every group holds at most max_exact values: sort each group's values once."""
-    sorted_vals = v.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-    return (_join(targets, sorted_vals, keys)
-            .select(*keys, "qi", "pos", "side", "rank", F.element_at("_s", (F.col("rank") + 1).cast("int")).alias("x")))
-
-
-def _refine(v: DataFrame, keys: list[str], targets: DataFrame, max_exact: int, buckets: int) -> DataFrame:
-    """Locate each target rank by repeated bucket counting; see the module notes."""
-    # Level 0: one interval per group, its whole range.
-    bounds = v.groupBy(*keys).agg(F.min("_v").alias("_a"), F.max("_v").alias("_b"))
-    rows = _join(v, bounds, keys).withColumn("_iid", F.lit("0"))
-    open_t = targets.withColumn("_iid", F.lit("0")).withColumn("_r", F.col("rank"))
-    done = []
-    for _ in range(64):
-        w = F.col("_b") - F.col("_a")
-        j = F.when(w == 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("_v") - F.col("_a")) / w * buckets), F.lit(buckets - 1))).cast("int")
-        rows = rows.withColumn("_j", j)
-        hist = rows.groupBy(*keys, "_iid", "_j").agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_ja"), F.max("_v").alias("_jb"))
-        cum = Window.partitionBy(*keys, "_iid").orderBy("_j").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(cum), F.lit(0)))
-        located = (_join(open_t, hist, [*keys, "_iid"])
-                   .where((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_c")))
-                   .withColumn("_r", F.col("_r") - F.col("_before")))
-        located = materialize(located, "quantile-located")
-        resolved = located.where((F.col("_ja") == F.col("_jb")) | (F.col("_c") <= max_exact))
-        equal = resolved.where(F.col("_ja") == F.col("_jb")).select(
-            *keys, "qi", "pos", "side", "rank", F.col("_ja").alias("x"))
-        small = resolved.where(F.col("_ja") != F.col("_jb"))
-        if not small.isEmpty():
-            cells = small.select(*keys, "_iid", "_j").distinct()
-            vals = (_join(rows, cells, [*keys, "_iid", "_j"])
-                    .groupBy(*keys, "_iid", "_j").agg(F.sort_array(F.collect_list("_v")).alias("_s")))
-            equal = equal.unionByName(_join(small, vals, [*keys, "_iid", "_j"]).select(
-                *keys, "qi", "pos", "side", "rank", F.element_at("_s", (F.col("_r") + 1).cast("int")).alias("x")))
-        done.append(equal)
-        open_t = located.where((F.col("_ja") != F.col("_jb")) & (F.col("_c") > max_exact))
-        if open_t.isEmpty():
-            break
-        # Next level: the rows of each still-open bucket, with that bucket as the interval.
-        nxt = open_t.select(*keys, "_iid", "_j", "_ja", "_jb").distinct().withColumn(
-            "_next", F.concat_ws(".", "_iid", F.col("_j").cast("string")))
-        rows = (_join(rows, nxt, [*keys, "_iid", "_j"])
-                .select(*keys, "_v", F.col("_ja").alias("_a"), F.col("_jb").alias("_b"), F.col("_next").alias("_iid")))
-        rows = materialize(rows, "quantile-rows")
-        open_t = (_join(open_t, nxt.select(*keys, "_iid", "_j", "_next"), [*keys, "_iid", "_j"])
-                  .select(*keys, "qi", "pos", "side", "rank", "_r", F.col("_next").alias("_iid")))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _interpolate(ranks: DataFrame, keys: list[str], n_probs: int, name: str) -> DataFrame:
-    per_q = ranks.groupBy(*keys, "qi", "pos").agg(
-        F.max(F.when(F.col("side") == 0, F.col("x"))).alias("_x0"),
-        F.max(F.when(F.col("side") == 1, F.col("x"))).alias("_x1"),
-        F.max(F.when(F.col("side") == 0, F.col("rank"))).alias("_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("rank"))).alias("_hi"))
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_x0")).otherwise(
-        (F.col("_hi") - F.col("pos")) * F.col("_x0") + (F.col("pos") - F.col("_lo")) * F.col("_x1"))
-    per_q = per_q.select(*keys, "qi", q.alias("_q"))
-    return per_q.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("qi", "_q"))), lambda s: s["_q"]).alias(name))

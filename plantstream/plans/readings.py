@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.functions.cleaning import clean_value, code, in_percent, is_clean, kind_code, unit_code
+from plantstream.functions.cleaning import clean_value, code, in_percent, is_clean, kind_code, trimmed, unit_code
 from plantstream.operators.cleaning import check_rules, fill_from_group_median
 from plantstream.operators.eda import (
     category_correlations,
@@ -161,10 +161,10 @@ def normalize_registry(spark: SparkSession, folder: str) -> DataFrame:
     (g,) = tables(spark, folder, "sensor_registry")
     tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
     return g.select(
-        "sensor_id", F.upper(F.trim("device_serial")).alias("device_serial"), "site_id",
+        "sensor_id", F.upper(trimmed("device_serial")).alias("device_serial"), "site_id",
         kind_code("sensor_kind").alias("sensor_kind"), "unit",
-        F.regexp_replace(F.trim("firmware"), "^[vV]", "").alias("firmware"),
-        F.array_sort(F.array_distinct(F.transform(tags, lambda t: F.lower(F.trim(t))))).alias("tags"),
+        F.regexp_replace(trimmed("firmware"), "^[vV]", "").alias("firmware"),
+        F.array_sort(F.array_distinct(F.transform(tags, lambda t: F.lower(trimmed(t))))).alias("tags"),
         F.col("location.building").alias("building"), F.col("location.floor").alias("floor"),
         F.col("location.room").alias("room"))
 
@@ -182,7 +182,7 @@ FROM sensor_registry
 def duplicate_serials(spark: SparkSession, folder: str) -> DataFrame:
     """Hardware serials registered to more than one sensor."""
     (g,) = tables(spark, folder, "sensor_registry")
-    return (g.groupBy(F.upper(F.trim("device_serial")).alias("serial"))
+    return (g.groupBy(F.upper(trimmed("device_serial")).alias("serial"))
             .agg(F.count(F.lit(1)).alias("n_sensors"), F.array_sort(F.collect_list("sensor_id")).alias("sensor_ids"))
             .where("n_sensors >= 2"))
 
@@ -217,7 +217,7 @@ def registry_site_check(spark: SparkSession, folder: str) -> DataFrame:
     """Registered sensors without a usable site."""
     g, s = tables(spark, folder, "sensor_registry", "sites")
     # Sites are a small fixed list (one row per physical site).
-    known = F.broadcast(s.select("site_id", F.lit(True).alias("_known")))
+    known = s.select("site_id", F.lit(True).alias("_known"))
     j = g.select("sensor_id", "site_id").join(known, "site_id", "left")
     return (j.where(F.col("site_id").isNull() | F.col("_known").isNull())
             .select("sensor_id", "site_id",
@@ -410,7 +410,7 @@ def quality_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     (r,) = tables(spark, folder, "sensor_readings")
     total = r.select(F.count(F.lit(1))).scalar()
     return (r.groupBy("quality").agg(F.count(F.lit(1)).alias("n"))
-            .select("quality", F.lower(F.trim("quality")).alias("normalized"), "n", (F.col("n") / total).alias("share")))
+            .select("quality", F.lower(trimmed("quality")).alias("normalized"), "n", (F.col("n") / total).alias("share")))
 
 
 QUALITY_CODE_COUNTS_SQL = """
@@ -453,7 +453,7 @@ def daily_extremes_local(spark: SparkSession, folder: str) -> DataFrame:
     ok = r.where(F.col("ts").isNotNull() & is_clean("value")).select("sensor_id", "ts", "value")
     j = with_kind(ok, g, "site_id", "unit")
     # Sites are a small fixed list (one row per physical site).
-    j = j.join(F.broadcast(s.select("site_id", "tz_name")), "site_id")
+    j = j.join(s.select("site_id", "tz_name"), "site_id")
     local_day = F.to_date(F.from_utc_timestamp("ts", F.col("tz_name")))
     return (j.groupBy("site_id", "kind", "unit", local_day.alias("local_day"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")))

@@ -16,17 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from plantstream.functions.cleaning import is_clean, kind_code
+from plantstream.functions.cleaning import is_clean, kind_code, trimmed
 from plantstream.functions.messages import decode_json, encode_rows
 from plantstream.plans.common import tables
 from plantstream.plans.messages import decode_topic
 from plantstream.session import scratch_dir, use_utc
 from plantstream.sources.landing import LANDED_COLUMNS, lines_with_header, parse_lines_with_header, relative_path
-from plantstream.sources.topics import Topic, publish_topic, stream_topic
+from plantstream.sources.topics import MAX_FILE_AGE, Topic, publish_topic, stream_topic
 from plantstream.streaming.sinks import read_appended, read_snapshot, read_updates, run_available
-from plantstream.streaming.stateful import dedup_first_delivery, running_stats, sessions, window_stats
+from plantstream.streaming.stateful import first_delivery, running_stats, sessions, window_stats
 from plantstream.tables import EVENTS
 
 MAX_PER_BATCH = 50_000
@@ -72,24 +71,16 @@ def sensor_sessions(messages: DataFrame, gap: str = "30 minutes", watermark: str
     return sessions(ok, ["sensor_id"], "ts", gap)
 
 
-FIRST_DELIVERY = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("kafka_ts", T.TimestampType()),
-])
-
+def raw_deliveries(messages: DataFrame) -> DataFrame:
+    """Key and payload bytes of the messages that hold a reading, with their place in the topic."""
+    d = decode_topic(messages, raw=True).where(F.col("_error").isNull() & F.col("reading_id").isNotNull())
+    return d.select(F.col("key").cast("binary").alias("key"), F.col("raw_value").alias("value"),
+                    "partition", "offset", "kafka_ts")
 
-def first_deliveries(messages: DataFrame, watermark: str = "5 minutes") -> DataFrame:
-    """Candidate first deliveries of each group of copies (equal key and payload bytes).
 
-    State per group is bounded by a watermark on kafka_ts; see
-    ``dedup_first_delivery``.  Decoding happens after deduplication.
-    """
-    d = decode_topic(messages, raw=True).where(F.col("_error").isNull() & F.col("reading_id").isNotNull())
-    raw = d.select(F.col("key").cast("binary").alias("key"), F.col("raw_value").alias("value"),
-                   "partition", "offset", "kafka_ts")
-    return dedup_first_delivery(raw, ["key", "value"], ["kafka_ts", "partition", "offset"],
-                                "kafka_ts", watermark, FIRST_DELIVERY)
+def first_of_copies(deliveries: DataFrame) -> DataFrame:
+    """The first stored one of each group of copies (equal key and payload bytes)."""
+    return first_delivery(deliveries, ["key", "value"], ["kafka_ts", "partition", "offset"])
 
 
 def threshold_alerts(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -111,7 +102,7 @@ def enrich_readings(messages: DataFrame, registry: DataFrame, sites: DataFrame)
         "partition", "offset", "sensor_id", "ts", "value")
     reg = registry.select("sensor_id", kind_code("sensor_kind").alias("kind"), F.col("unit"), "site_id")
     # Sites are a small fixed list (one row per physical site).
-    st = F.broadcast(sites.select("site_id", F.trim("site_name").alias("site_name"), "tz_name"))
+    st = sites.select("site_id", trimmed("site_name").alias("site_name"), "tz_name")
     return (ok.join(reg, "sensor_id", "left").join(st, "site_id", "left")
             .select("partition", "offset", "sensor_id", "ts", "value", "kind", "unit", "site_id", "site_name",
                     "tz_name"))
@@ -207,19 +198,16 @@ def run_running_state(spark: SparkSession, topic: Topic, out: str, **src) -> Dat
     return result(spark, out, "update", ("sensor_id",))
 
 
-def run_first_deliveries(spark: SparkSession, topic: Topic, out: str, watermark: str = "5 minutes",
-                         **src) -> DataFrame:
-    """Redelivered copies dropped with watermark-bounded state; corrections kept.
+def run_first_deliveries(spark: SparkSession, topic: Topic, out: str, **src) -> DataFrame:
+    """Redelivered copies dropped, corrections kept; decoded fields of what stays.
 
-    The sink keeps, per group of copies, the least emitted delivery; its decoded
-    fields are returned.
+    The stream keeps no state.  Each micro-batch lands one delivery per group of
+    copies, and reading the sink compares batches, so a message counts however
+    late it comes.
     """
-    drain(first_deliveries(messages_stream(spark, topic, **src), watermark), out, "update")
-    log = spark.read.parquet(f"{out}/sink")
-    first = (log.groupBy("key", "value")
-             .agg(F.min_by(F.struct("partition", "offset", "kafka_ts", "value"),
-                           F.struct("kafka_ts", "partition", "offset")).alias("_f"))
-             .select("_f.partition", "_f.offset", "_f.kafka_ts", F.col("_f.value").alias("value")))
+    stream = raw_deliveries(messages_stream(spark, topic, **src))
+    run_available(stream, f"{out}/sink", f"{out}/checkpoint", "update", per_batch=first_of_copies)
+    first = first_of_copies(spark.read.parquet(f"{out}/sink").drop("batch_id"))
     dec = decode_topic(first.withColumn("key", F.lit(None).cast("binary")))
     return dec.select("partition", "offset", "kafka_ts", "reading_id", "sensor_id", "ts", "value")
 
@@ -282,7 +270,8 @@ def landed_file_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Watch a landing folder: one whole CSV file per micro-batch, oldest first."""
     use_utc(spark)
     files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").load(landing)
+             .option("maxFilesPerTrigger", 1)
+             .option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true").load(landing)
              .select(relative_path(F.col("_metadata.file_path"), landing).alias("file_path"), "value"))
     return files
 
@@ -345,7 +334,8 @@ FROM events GROUP BY 1, 2
 def run_events_running(spark: SparkSession, events_folder: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Running count, mean, extremes and latest value per user over events read as a stream."""
     use_utc(spark)
-    stream = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(events_folder)
+    stream = spark.readStream.schema(EVENTS).option("maxFileAge", MAX_FILE_AGE).option(
+        "maxFilesPerTrigger", files_per_batch).parquet(events_folder)
     agg = running_stats(stream, ["user_id"], "value", ["ts", "event_id"]).drop("last_ts")
     drain(agg, out, "update")
     return result(spark, out, "update", ("user_id",))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantstream.functions.messages import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS
@@ -27,6 +28,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What the reader puts for a quoted empty string, to tell it from a null; it
+# stands in no text, being a Unicode noncharacter.
+EMPTY_MARK = "\ufdd0"
+
 FORMATS = ("parquet", "csv", "json")
 
 
@@ -34,7 +39,7 @@ def _options(fmt: str, write: bool) -> dict:
     if fmt == "csv":
         opts = dict(CSV_OPTIONS)
         if not write:
-            opts["mode"] = "FAILFAST"
+            opts |= {"mode": "FAILFAST", "emptyValue": EMPTY_MARK}
         return opts
     if fmt == "json":
         return dict(JSON_WRITE_OPTIONS if write else {**JSON_READ_OPTIONS, "mode": "FAILFAST"})
@@ -43,7 +48,12 @@ def _options(fmt: str, write: bool) -> dict:
 
 def load_table(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a dataset with its declared schema; never infers one."""
-    return spark.read.format(fmt).options(**_options(fmt, write=False)).schema(schema).load(path)
+    table = spark.read.format(fmt).options(**_options(fmt, write=False)).schema(schema).load(path)
+    if fmt != "csv":
+        return table
+    return table.withColumns({
+        f.name: F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        for f in schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def save_table(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists",

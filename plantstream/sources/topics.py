@@ -31,6 +31,8 @@ MESSAGE_COLUMNS = [f.name for f in SENSOR_MESSAGES.fields]
 
 # Messages per file of a file topic, and so the granularity of its micro-batches.
 RECORDS_PER_FILE = 10_000
+# File streams skip files this much older than the newest one; files must never be skipped.
+MAX_FILE_AGE = "36500d"
 # Partition count used to place keyed messages of a file topic.
 FILE_TOPIC_PARTITIONS = 12
 
@@ -48,6 +50,12 @@ class KafkaTopic:
                 "includeHeaders": "true", **self.options}
 
 
+    def writer_options(self) -> dict:
+        """Server, topic and the connection settings (``kafka.*``), such as those of a secured cluster."""
+        connection = {k: v for k, v in self.options.items() if k.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic, **connection}
+
+
 Topic = KafkaTopic | str
 
 
@@ -85,9 +93,7 @@ def publish_topic(messages: DataFrame, dest: Topic, records_per_file: int = RECO
     """Append messages to a topic.  Tasks on the executors write; nothing passes the driver."""
     if isinstance(dest, KafkaTopic):
         cols = [c for c in ("key", "value", "headers", "partition") if c in messages.columns]
-        (messages.select(*cols).write.format("kafka")
-         .option("kafka.bootstrap.servers", dest.bootstrap_servers)
-         .option("topic", dest.topic).save())
+        (messages.select(*cols).write.format("kafka").options(**dest.writer_options()).save())
         return
     (as_messages(messages).write.mode("append")
      .option("maxRecordsPerFile", records_per_file)
@@ -113,6 +119,7 @@ def stream_topic(spark: SparkSession, source: Topic, max_messages_per_batch: int
         return _from_kafka(reader.load())
     files = max(1, max_messages_per_batch // records_per_file)
     return (spark.readStream.schema(SENSOR_MESSAGES)
+            .option("maxFileAge", MAX_FILE_AGE)
             .option("maxFilesPerTrigger", files).parquet(source))
 
 

@@ -17,16 +17,18 @@ checkpoint resumes where the last run ended.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def run_available(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append",
-                  partition_by: Sequence[str] = ()) -> None:
+                  partition_by: Sequence[str] = (),
+                  per_batch: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process all data available now, then stop; resumable from ``checkpoint``."""
-    query = write_stream(stream, sink, checkpoint, mode, {"availableNow": True}, partition_by)
+    query = write_stream(stream, sink, checkpoint, mode, {"availableNow": True}, partition_by,
+                         per_batch=per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -53,12 +55,14 @@ def read_snapshot(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def write_stream(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append",
-                 trigger: dict | None = None, partition_by: Sequence[str] = (), fmt: str = "parquet"):
+                 trigger: dict | None = None, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                 per_batch: Callable[[DataFrame], DataFrame] | None = None):
     """Start a stream into a file sink (or an update/complete sink, see module notes)
     under ``checkpoint``; returns the running query.
 
     ``trigger`` takes DataStreamWriter.trigger keywords, e.g.
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}`` (the default).
+    ``per_batch`` transforms each micro-batch before an update or complete sink takes it.
     A restart on the same checkpoint resumes where the query stopped.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
@@ -68,7 +72,7 @@ def write_stream(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
             writer = writer.partitionBy(*partition_by)
     else:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            w = batch.write.mode("overwrite")
+            w = (per_batch(batch) if per_batch else batch).write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.format(fmt).save(f"{sink}/batch_id={batch_id}")

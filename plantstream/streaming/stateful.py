@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def value_stats(value: str | Column) -> list[Column]:
@@ -67,22 +66,15 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: str) -> DataFrame
             .select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n"))
 
 
-def dedup_first_delivery(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                         event_time: str, watermark: str, out_schema: T.StructType) -> DataFrame:
-    """Candidate first deliveries (least ``order_cols``) of each group of copies.
+def first_delivery(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """The row least in ``order_cols`` of each group of copies.
 
-    Copies are grouped per tumbling window of ``event_time`` as long as the
-    watermark; state for a window is dropped once the watermark passes it, so
-    state stays bounded.  Each micro-batch emits the updated least delivery of
-    its groups.  Copies that straddle a window boundary give one candidate per
-    window, so a sink keyed by the group keeps the least candidate - exactly the
-    first delivery of copies that arrive within the watermark.
+    Used on every micro-batch and again when the sink is read, it finds first
+    deliveries over the whole stream without keeping any state.
     """
-    carried = [f.name for f in out_schema.fields if f.name not in group_cols]
+    carried = [c for c in df.columns if c not in group_cols]
     first = F.min_by(F.struct(*carried), F.struct(*order_cols))
-    return (df.withWatermark(event_time, watermark)
-            .groupBy(*group_cols, F.window(event_time, watermark).alias("_w"))
-            .agg(first.alias("_f"))
+    return (df.groupBy(*group_cols).agg(first.alias("_f"))
             .select(*group_cols, *[F.col("_f")[c].alias(c) for c in carried]))
 
 
@@ -96,5 +88,6 @@ def _interval_ms(text: str) -> int:
 def dedup_stream(df: DataFrame, keys: Sequence[str], ts: str, watermark: str) -> DataFrame:
     """Drop repeated deliveries (equal ``keys``) arriving within ``watermark`` of the
     first, keeping the first processed.  State per key lasts until the watermark
-    on ``ts`` passes it.  For "first by storage order" use ``dedup_first_delivery``."""
+    on ``ts`` passes it, and rows older than the watermark are dropped unseen.
+    Where late rows have to stay, use ``first_delivery`` on each micro-batch."""
     return df.withWatermark(ts, watermark).dropDuplicatesWithinWatermark(list(keys))

@@ -1,4 +1,4 @@
-"""Exact quantiles by refinement against Spark's own exact percentile."""
+"""Exact quantiles against Spark's own exact percentile."""
 
 from __future__ import annotations
 
@@ -34,13 +34,20 @@ def _check(got, exp):
             assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, a, b)
 
 
-def test_small_group_path(spark):
+def test_matches_percentile(spark):
     df = _data(spark)
     got = {r.g: r.q for r in exact_quantiles(df, "x", ["g"], PROBS, "q").collect()}
     _check(got, _expected(df))
 
 
-def test_refinement_path_matches(spark):
-    df = _data(spark)
-    got = {r.g: r.q for r in exact_quantiles(df, "x", ["g"], PROBS, "q", max_exact=500, buckets=16).collect()}
-    _check(got, _expected(df))
+def test_infinite_values_keep_their_rank(spark):
+    df = spark.createDataFrame([("a", float(i)) for i in range(9)] + [("a", math.inf), ("a", -math.inf)],
+                               "g string, x double")
+    (row,) = exact_quantiles(df, "x", ["g"], [0.0, 0.25, 0.5, 1.0], "q").collect()
+    assert row.q == [-math.inf, 1.5, 4.0, math.inf]
+
+
+def test_whole_table_and_no_rows(spark):
+    df = spark.range(11).selectExpr("CAST(id AS double) AS x")
+    assert exact_quantiles(df, "x", [], [0.5]).first().quantiles == [5.0]
+    assert exact_quantiles(df.where("x < 0"), "x", [], [0.5]).count() == 0

@@ -11,8 +11,7 @@ import time
 from pyspark.sql import functions as F
 
 from plantstream.streaming.sinks import read_appended, read_snapshot, read_updates, run_available
-from plantstream.streaming.stateful import dedup_first_delivery, running_stats, sessions, window_stats
-from plantstream.plans.streams import FIRST_DELIVERY
+from plantstream.streaming.stateful import first_delivery, running_stats, sessions, window_stats
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -65,20 +64,24 @@ def test_first_delivery_is_least_across_batches(spark):
     # Made-up deliveries: copy "b" arrives first in the stream but was stored later.
     batches = [[(b"k", b"x", 1, 5, ts(100)), (b"k", b"y", 0, 1, ts(50))],
                [(b"k", b"x", 0, 2, ts(40)), (None, b"x", 3, 1, ts(41))],
-               [(b"k", b"x", 2, 9, ts(200)), (b"k", b"z", 0, 3, ts(2000))]]
+               [(b"k", b"x", 2, 9, ts(200)), (b"k", b"z", 0, 3, ts(2000))],
+               # Never seen before, and far behind the others.
+               [(b"k", b"late", 4, 1, ts(-90_000))]]
     schema = "key binary, value binary, partition int, offset bigint, kafka_ts timestamp"
     src = _files(spark, f"{root}/in", batches, schema)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    out = dedup_first_delivery(stream, ["key", "value"], ["kafka_ts", "partition", "offset"], "kafka_ts",
-                               "5 minutes", FIRST_DELIVERY)
-    run_available(out, f"{root}/sink", f"{root}/ck", "update")
+    def firsts(batch):
+        return first_delivery(batch, ["key", "value"], ["kafka_ts", "partition", "offset"])
+
+    run_available(stream, f"{root}/sink", f"{root}/ck", "update", per_batch=firsts)
     log = spark.read.parquet(f"{root}/sink")
     best = (log.groupBy("key", "value").agg(F.min_by(F.struct("partition", "offset"),
                                                      F.struct("kafka_ts", "partition", "offset")).alias("f"))
             .select("key", "value", "f.partition", "f.offset").collect())
     got = sorted(((r.key, r.value, r.partition, r.offset) for r in best), key=lambda r: (r[0] or b"", r[1]))
-    assert got == sorted([(b"k", b"x", 0, 2), (b"k", b"y", 0, 1), (None, b"x", 3, 1), (b"k", b"z", 0, 3)],
+    assert got == sorted([(b"k", b"x", 0, 2), (b"k", b"y", 0, 1), (None, b"x", 3, 1), (b"k", b"z", 0, 3),
+                          (b"k", b"late", 4, 1)],
                          key=lambda r: (r[0] or b"", r[1]))
 
 
