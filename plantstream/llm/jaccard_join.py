@@ -9,8 +9,10 @@ quarter of the smaller one.  The join finds all links, without comparing all pai
    cell, so the number of differing cells never exceeds the number of differing shingles.
 2. By the pigeonhole principle, two sets that differ in at most d shingles agree in a
    cell among the first d + 1, in any order that depends on the cells' content alone.
-   Full cells come first: they hardly ever agree by chance, nor do they for documents
-   that merely quote the same passage.  Documents are joined on these cells.
+   Cells with many rare shingles come first: they hardly ever agree by chance, nor do
+   they for documents that merely quote the same passage.  Which shingles are common is
+   read from counts over all documents, kept in a table of fixed size; a mistake there
+   costs time but no link.  Documents are joined on these cells.
 3. Of all documents that share a cell, only the link to the smallest is tried at first.
    That keeps a group of n near copies at n pairs.  Where documents in a cell are still
    in different components afterwards, the pairs across components are tried too.
@@ -42,6 +44,11 @@ SHINGLE = 5
 #: Link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
 
+#: Shingles are counted in this many slots, whatever the number of documents.
+COUNT_SLOTS = 1 << 22
+#: Counts travel between tasks in pieces of this many slots.
+COUNT_PIECE = 1 << 10
+
 _U = np.uint64
 
 
@@ -75,8 +82,45 @@ def _cell_names(n: int) -> np.ndarray:
     return mix(np.arange(n, dtype=np.uint64) + _U(n << 32))
 
 
-def sketch(hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells to join on, and the bit sketch, of one set in one band."""
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_SLOTS, np.uint32)
+    for _, texts in text_groups(batches):
+        hashes = np.concatenate(list(shingle_sets(texts)))
+        np.add.at(counts, hashes & _U(COUNT_SLOTS - 1), np.uint32(1))
+    pieces = counts.reshape(-1, COUNT_PIECE)
+    used = np.flatnonzero(pieces.any(axis=1))
+    for part in np.array_split(used, len(used) // 1000 + 1):
+        rows = [pieces[i].tobytes() for i in part]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(rows, pa.binary())], ["piece", "counts"])
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            total = totals.setdefault(piece, np.zeros(COUNT_PIECE, np.uint64))
+            total += np.frombuffer(counts, np.uint32)
+    rows = [total.tobytes() for total in totals.values()]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(totals), pa.int64()), pa.array(rows, pa.binary())], ["piece", "counts"]
+    )
+
+
+def common_slots(docs: DataFrame) -> np.ndarray:
+    """For each slot, whether clearly more documents fall into it than into most others:
+    some shingle there is common."""
+    fields = "piece long, counts binary"
+    summed = docs.select("text").mapInArrow(_count_batches, fields).repartition("piece").mapInArrow(_sum_batches, fields)
+    counts = np.zeros((COUNT_SLOTS // COUNT_PIECE, COUNT_PIECE), np.uint64)
+    for piece, total in summed.toLocalIterator():
+        counts[piece] = np.frombuffer(total, np.uint64)
+    usual = float(np.median(counts))
+    return counts.ravel() > usual + 8 * usual**0.5 + 8
+
+
+def sketch(hashes: np.ndarray, common: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells to join on, and the bit sketch, of one set in one band.  ``common`` marks
+    the shingles that many documents hold."""
     least = 4**band
     n_cells = max(2, least * 3 // 2)
     # Hashes are sorted, so those of a cell are next to each other.
@@ -85,8 +129,10 @@ def sketch(hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     content = _cell_names(n_cells).copy()
     first = (np.cumsum(counts) - counts)[counts > 0]
     content[counts > 0] ^= np.bitwise_xor.reduceat(hashes, first)
-    fullest_first = (_U(255) - np.minimum(counts, 255).astype(np.uint64)) << _U(56)
-    order = fullest_first | mix(content) >> _U(8)
+    rare = np.bincount(cell[~common], minlength=n_cells)
+    fullest_first = (_U(255) - np.minimum(rare, 255).astype(np.uint64)) << _U(56)
+    fullest_first |= (_U(15) - np.minimum(counts, 15).astype(np.uint64)) << _U(52)
+    order = fullest_first | mix(content) >> _U(12)
     most_different = len(hashes) * (100 - PERCENT) // PERCENT
     keys = np.partition(order, min(most_different, n_cells - 1))[: most_different + 1]
     width = max(64, 8 * least)
@@ -97,7 +143,7 @@ def sketch(hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
 _SKETCHES = "doc_id long, own boolean, n int, low long, high long, band int, bits array<long>, cells array<long>"
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_groups(batches):
         rows = []
         for doc_id, hashes in zip(batch["doc_id"].to_pylist(), shingle_sets(texts), strict=True):
@@ -108,9 +154,10 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             low = int(np.bitwise_xor.reduce(hashes).view(np.int64))
             high = int(mix(hashes).sum(dtype=np.uint64).view(np.int64))
             own = _band(n)
+            often = common[hashes & _U(COUNT_SLOTS - 1)]
             # Partners may be smaller: down to PERCENT of this set.
             for band in range(_band(-(-n * PERCENT // 100)), own + 1):
-                cells, bits = sketch(hashes, band)
+                cells, bits = sketch(hashes, often, band)
                 rows.append((doc_id, band == own, n, low, high, band, bits, cells))
         names = [field.split()[0] for field in _SKETCHES.split(", ")]
         kinds = [
@@ -175,7 +222,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the
     smallest id that links lead to."""
     docs = docs.select("doc_id", "text")
-    sketches = materialize(docs.mapInArrow(_sketch_batches, _SKETCHES), "sketches")
+    common = docs.sparkSession.sparkContext.broadcast(common_slots(docs))
+    sketches = materialize(
+        docs.mapInArrow(lambda batches: _sketch_batches(batches, common.value), _SKETCHES), "sketches"
+    )
     sets = sketches.where("own OR n = 0").select("doc_id", "n", "low", "high")
     # Equal sets are one node, named by the smallest id.
     nodes = (
