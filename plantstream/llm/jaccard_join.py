@@ -13,8 +13,9 @@ quarter of the smaller one.  The join finds all links, without comparing all pai
    they for documents that merely quote the same passage.  Which shingles are common is
    read from counts over all documents, kept in a table of fixed size; a mistake there
    costs time but no link.  Documents are joined on these cells.
-3. Of all documents that share a cell, only the link to the smallest is tried at first.
-   That keeps a group of n near copies at n pairs.  Where documents in a cell are still
+3. Of all documents that share a cell, only links to the most central one are tried at
+   first: the one whose cells most others share.  That keeps a group of n near copies at
+   n pairs.  Where documents in a cell are still
    in different components afterwards, the pairs across components are tried too.
 4. A pair is compared by a bit sketch, whose Hamming distance again bounds the number of
    differing shingles from below, and then exactly by its shingles.
@@ -112,7 +113,7 @@ def common_slots(docs: DataFrame) -> np.ndarray:
     fields = "piece long, counts binary"
     summed = docs.select("text").mapInArrow(_count_batches, fields).repartition("piece").mapInArrow(_sum_batches, fields)
     counts = np.zeros((COUNT_SLOTS // COUNT_PIECE, COUNT_PIECE), np.uint64)
-    for piece, total in summed.toLocalIterator():
+    for piece, total in summed.collect():
         counts[piece] = np.frombuffer(total, np.uint64)
     usual = float(np.median(counts))
     return counts.ravel() > usual + 8 * usual**0.5 + 8
@@ -244,15 +245,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     in_cell = Window.partitionBy("cell").orderBy("doc_id")
     shared = materialize(
         single.select("doc_id", "band", F.explode("cells").alias("cell"))
-        .select(
-            "*",
-            F.first("doc_id").over(in_cell).alias("head"),
-            F.lead("doc_id").over(in_cell).alias("next"),
-        )
-        .where("head <> doc_id OR next <> doc_id")
-        .drop("next"),
+        .select("*", F.lag("doc_id").over(in_cell).alias("last"), F.lead("doc_id").over(in_cell).alias("next"))
+        .where("last IS NOT NULL OR next IS NOT NULL")
+        .drop("last", "next"),
         "shared-cells",
     )
+    sizes = shared.groupBy("cell").agg(F.count("*").alias("size"))
+    central = shared.join(sizes, "cell").groupBy("doc_id", "band").agg(F.sum("size").alias("weight"))
+    heads = (
+        shared.join(central, ["doc_id", "band"])
+        .groupBy("cell")
+        .agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("head"))
+    )
+    shared = materialize(shared.join(heads, "cell"), "shared-cells")
     pairs = shared.where("head <> doc_id").selectExpr("band", "head AS a", "doc_id AS b").distinct()
     links = materialize(_linked(docs, single, pairs), "links")
     found = components(links)
@@ -272,7 +277,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rest = (
         apart.withColumnRenamed("doc_id", "a")
         .join(other, "cell")
-        .where("a < b AND component <> other AND a <> head")
+        .where("a < b AND component <> other AND a <> head AND b <> head")
         .select("band", "a", "b")
         .distinct()
     )

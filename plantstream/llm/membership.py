@@ -36,7 +36,7 @@ def collect_bitmap(positions: DataFrame, bits: int) -> np.ndarray:
     parts = (
         positions.groupBy(F.bitmap_bucket_number(counted_from_one).alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(counted_from_one)).alias("bitmap"))
-        .toLocalIterator()
+        .collect()
     )
     bitmap = np.zeros(bits // 8, np.uint8)
     for bucket, part in parts:
