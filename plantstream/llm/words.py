@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Texts are hashed in groups of about this many bytes, to bound a task's memory.
 GROUP_BYTES = 2_000_000
+#: Words are hashed in blocks of about this many bytes, each byte taking some 40 there.
+BLOCK_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
@@ -68,7 +71,15 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and the bounds of each text among them."""
     data, starts, ends, bounds = split_words(texts)
-    return range_hashes(LOWER_CODES[data], starts, ends), bounds
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES)))
+        codes = LOWER_CODES[data[begin : ends[last - 1]]]
+        hashes[first:last] = range_hashes(codes, starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes, bounds
 
 
 def text_groups(
@@ -77,13 +88,14 @@ def text_groups(
     """Cut record batches into slices of bounded text size, with their texts in UTF-8.
     A null text is read as empty."""
     for batch in batches:
-        texts = [t or b"" for t in batch[column].cast(pa.binary()).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= GROUP_BYTES or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start : i + 1]
-                start, size = i + 1, 0
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(sizes):
+            before = sizes[start - 1] if start else 0
+            end = min(len(sizes), int(np.searchsorted(sizes, before + GROUP_BYTES)) + 1)
+            group = batch.slice(start, end - start)
+            yield group, [t or b"" for t in group[column].cast(pa.binary()).to_pylist()]
+            start = end
 
 
 def add_columns(
