@@ -9,10 +9,12 @@ randomness tests in the alphabet of its inferred encoding:
 * serial correlation: does a symbol predict the next one?
 
 A run that fails any test is ordinary text.  A short word can pass them all by luck, so
-a run that passes must also repeat its characters less than written language does.
-That second p-value is judged by the Benjamini-Hochberg rule within a class of similar
-lengths, over all runs of the corpus, so that the share of false alarms among the
-reported strings stays bounded for short and long strings alike.
+a run that passes must also be far likelier as a random string than as ordinary text, in
+which each character depends on the one before it.  For ordinary text, a likelihood ratio
+of r or more has a chance of at most 1/r.  That p-value is judged by the
+Benjamini-Hochberg rule within a class of similar lengths, over all runs of the corpus
+outside of known shapes, so that the share of false alarms among the reported strings
+stays bounded for short and long strings alike.
 
 Everything is built from Spark's own expressions.  No row leaves its partition; only
 counts per length class and p-value step are shuffled.
@@ -24,6 +26,8 @@ input are ignored by ``scan_secrets`` and kept by ``redact_secrets``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +45,29 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 12, 18, 16
 #: Runs of encoding characters that the randomness tests look at.
 RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
-#: Chance that two, and that three, letters drawn from written language are equal.
-SAME_TWO, SAME_THREE = 0.0667, 0.0060
+SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+
+#: How rare each letter is after a, b, ... z and at the start of a word, over English,
+#: German, French and Spanish text: -log2 of its share in quarters, as a base-36 digit.
+LETTER_PAIRS = (
+    "modimvqsftuinansseddartvtv nspq7nuunlu8uu9tuqqtjuuugu msosftv5avrfvvduvrukgvvvuv "
+    "fpur4vumcvwpvnavwpkkjuqvtw fpkhirqqgtuhm9mppacjlqsotk gjgjelnmgrnirq9nrejdknrrqm "
+    "8lru7tpfgusmthirukiilsputr blmv6vqkgvqlonfnpkkemmqvvq jofp8qpuosvml9cqpkidrpvvwu "
+    "8lllalllllllllilllklklllll lppo2oppjppmpooopojoopoppp cuqp8tuw9uvbsvivusmpnvvwcw "
+    "gqtu5vuq7vvtptcivrpopvvvuv flhddudnjrqkmogookh9mosvrr npmnphqvhrupl5qpsddncsrvvv "
+    "6vvuj9vuevvjuvbpvjnonvvvkv qqqqqqqqqqqoqqqqqppp1qqqqq bklq6ummhsomnniosfihnorwrp "
+    "ipbpdupehpvnmriqpmk7dttwsv cpqv9vsabvsqtsjotdmkqrsvqg ijnr7prmjwsjnajmtihgtrqfwt "
+    "gsss4srs7sssrsfsssrsssssss errqmrr4brrqrocrropqrrorqr 6pgpeppnippllpgflhpfpmpnpp "
+    "elggdqpkiqqkoiaiqjedpqmqqq elimbpmogmmmkpiomlml7mppnn elffbonmhssgliekmjidknovur "
+).split()
+
+#: Chance that a small letter, capital, digit or separator follows each of these four.
+KIND_PAIRS = (
+    (0.86, 0.05, 0.03, 0.06),
+    (0.50, 0.40, 0.04, 0.06),
+    (0.10, 0.10, 0.65, 0.15),
+    (0.50, 0.20, 0.20, 0.10),
+)
 
 #: A test rejects randomness beyond this many standard deviations.
 REJECT_AT = 3.0
@@ -52,6 +77,24 @@ STEPS = 400
 BLOCK = 256
 
 
+def _rarity_in_text() -> list[int]:
+    """For each pair of ``SYMBOLS``, -log2 of the second one's chance after the first in
+    ordinary text, in quarters.  Rounded down, so that text never looks rarer than it is."""
+    kind = lambda c: 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+    place = lambda c: ord(c.lower()) - ord("a") if c.isalpha() else 26
+    quarters = lambda share: math.floor(-4 * math.log2(share))
+
+    def rarity(a: str, b: str) -> int:
+        among = int(LETTER_PAIRS[place(a)][place(b)], 36) if b.isalpha() else quarters(0.1 if b.isdigit() else 0.5)
+        return quarters(KIND_PAIRS[kind(a)][kind(b)]) + among
+
+    return [rarity(a, b) for a in SYMBOLS for b in SYMBOLS]
+
+
+#: As text, which Spark turns into one constant array.
+RARITY = ",".join(map(str, _rarity_in_text()))
+
+
 def _running_total(values: Column) -> Column:
     """Sums of all values before each one.  Works in blocks, so that a text with very
     many matches doesn't copy an ever longer array for each of them."""
@@ -103,15 +146,11 @@ def _with_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
     )
 
 
-def _tail(z: Column) -> Column:
-    """Upper tail of the normal distribution, within a few per cent for z above 0."""
-    return F.when(z > 0, 0.5 * F.exp(-0.717 * z - 0.416 * z * z)).otherwise(0.5)
-
-
 def randomness(text: Column) -> Column:
     """Judge a run of encoding characters: (length_class, step), the step being the
-    p-value against written language in tenths of a decade, 0 if a test of randomness
+    p-value against ordinary text in tenths of a decade, 0 if a test of randomness
     fails."""
+    rarity = F.split(F.lit(RARITY), ",").cast("array<int>")
     s = F.translate(text, "-_", "+/")
     alphabet = (
         F.when(s.rlike("^[0-9]+$"), "0123456789")
@@ -119,7 +158,7 @@ def randomness(text: Column) -> Column:
         .when(s.rlike("^[0-9A-F]+$"), "0123456789ABCDEF")
         .when(s.rlike("^[A-Z2-7]+$"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
         .when(s.rlike("^[0-9a-z]+$"), "0123456789abcdefghijklmnopqrstuvwxyz")
-        .otherwise("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+        .otherwise(SYMBOLS)
     )
     symbols = F.filter(F.split(s, "", -1), lambda c: c != "")
     given = F.struct(s.alias("s"), alphabet.alias("alphabet"), symbols.alias("symbols"))
@@ -137,6 +176,7 @@ def randomness(text: Column) -> Column:
             F.char_length(x.alphabet).cast("double").alias("k"),
             squares.alias("squares"),
             codes.alias("codes"),
+            F.transform(x.symbols, lambda c: F.instr(F.lit(SYMBOLS), c) - 1).alias("places"),
         )
 
     def scanned(x: Column) -> Column:
@@ -154,10 +194,20 @@ def randomness(text: Column) -> Column:
                 (acc.r + F.coalesce(acc["last"] * (v - middle), zero)).alias("r"),
             ),
         )
+        # A run starts like a word after a separator, the last symbol.
+        text = F.aggregate(
+            x.places,
+            F.struct(F.lit(len(SYMBOLS) - 1).alias("last"), F.lit(0).cast("long").alias("quarters")),
+            lambda acc, v: F.struct(
+                v.alias("last"),
+                (acc.quarters + rarity[acc["last"] * len(SYMBOLS) + v]).alias("quarters"),
+            ),
+        )
         return F.struct(
             x.n.alias("n"),
             x.k.alias("k"),
             x.squares.alias("squares"),
+            (text.quarters / 4).alias("text_bits"),
             ends.turns.alias("turns"),
             ends.r.alias("r"),
         )
@@ -167,13 +217,9 @@ def randomness(text: Column) -> Column:
         uniform = (k / n * x.squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         turns = (x.turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = x.r / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        pairs = n * (n - 1) / 2
-        spread = F.sqrt(
-            pairs * (SAME_TWO - SAME_TWO**2)
-            + n * (n - 1) * (n - 2) * (SAME_THREE - SAME_TWO**2)
-        )
-        unlike_text = (pairs * SAME_TWO - (x.squares - n) / 2) / spread
-        step = F.least(F.lit(STEPS), F.floor(-10 * F.log10(_tail(unlike_text)))).cast("int")
+        # The alphabet was chosen among six to fit the run.
+        bits = x.text_bits - n * F.log2(k) - math.log2(6)
+        step = F.least(F.lit(STEPS), F.greatest(F.lit(0), F.floor(10 * math.log10(2) * bits))).cast("int")
         passed = (
             (k > 10)
             & (uniform < REJECT_AT)
@@ -238,12 +284,30 @@ def known_shapes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _touches(spans: Column, s: Column) -> Column:
+    """Whether ``s`` overlaps one of ``spans``, which are sorted and apart from each other.
+    Halves the range in each step, so that long lists of both take little time."""
+    middle = lambda acc: F.shiftright(acc.low + acc.high, 1)
+    before = lambda acc: F.coalesce(F.get(spans, middle(acc)).start < s.end, F.lit(False))
+    found = F.aggregate(
+        F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1.0)).cast("int")),
+        F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")),
+        lambda acc, _: F.struct(
+            F.when((acc.low < acc.high) & before(acc), middle(acc) + 1).otherwise(acc.low).alias("low"),
+            F.when((acc.low < acc.high) & ~before(acc), middle(acc)).otherwise(acc.high).alias("high"),
+        ),
+        lambda acc: acc.low,
+    )
+    return F.coalesce(F.get(spans, found - 1).end > s.start, F.lit(False))
+
+
 def _with_runs(texts: DataFrame) -> DataFrame:
-    """Add the known shapes as ``base``, and as ``runs`` all runs of encoding characters with
-    their verdicts."""
+    """Add the known shapes as ``base``, and as ``runs`` the runs of encoding characters
+    outside of them with their verdicts."""
     found = _with_matches(known_shapes(texts), "random", RUN)
+    apart = lambda s: ~(_touches(F.col("assign"), s) | _touches(F.col("access"), s) | _touches(F.col("hex"), s))
     runs = F.transform(
-        "random",
+        F.filter("random", apart),
         lambda s: F.struct(
             s.start.alias("start"), s.end.alias("end"), randomness(s.found).alias("verdict")
         ),
@@ -253,15 +317,12 @@ def _with_runs(texts: DataFrame) -> DataFrame:
 
 
 def _all_spans(limits: dict[int, int]) -> Column:
-    """The known shapes, and the runs outside of them that reach the step for their length."""
+    """The known shapes, and the runs that reach the step for their length."""
     if not limits:
         return F.col("base")
     least = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
     passed = F.filter("runs", lambda s: s.verdict.step >= least[s.verdict.length_class])
-    apart = F.filter(
-        passed, lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (b.end > s.start))
-    )
-    return F.array_sort(F.concat("base", _labelled("random", apart)))
+    return F.array_sort(F.concat("base", _labelled("random", passed)))
 
 
 def _limits(found: DataFrame, false_share: float) -> dict[int, int]:
