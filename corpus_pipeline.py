@@ -21,8 +21,12 @@ from plantstream.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; ``lang`` of the others becomes the one found."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a letter; ``lang`` of the others becomes the one found.  It stays
+    as it is if no document has a known language to learn from."""
+    langs, tables = fit_languages(docs.where(F.col("lang") != UNKNOWN))
+    if not langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, (langs, tables)).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -25,6 +27,14 @@ def test_stages_decide_what_stays(spark):
     assert {r.doc_id for r in pieces.collect()} == {1, 5, 6}
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_stay_when_none_has_a_language(spark, lang):
+    texts = ["the water of the river", "вода", "12345 !!", "", None]
+    docs = spark.createDataFrame([(i, t, lang, "s", 1) for i, t in enumerate(texts)], COLUMNS)
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept.collect()) == [(0, texts[0], lang), (1, texts[1], lang)]
+
+
 def test_whole_run_and_empty_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 0
