@@ -106,7 +106,6 @@ class WordTokens(WordMemory):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         (self.mark,) = self._ids([MARK])[0]
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:

@@ -18,6 +18,7 @@ TEXTS = [
     "Ünïcode é é ΣΑΣ <|endoftext|> 😀",
     "word " * 30_000,
     "x" * 5_000,
+    "one<|endoftext|>two 0<|endoftext|><|startoftext|>",
     "a b c\x85d\x1ce",
 ] + [f"text number {i} with some words" * (i % 7 + 1) for i in range(200)]
 
@@ -26,7 +27,6 @@ def test_ids_match_the_tokenizer_and_fill_sequences(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, length int")
     rows = pack_texts(docs.repartition(3), FILE, end_token=2).orderBy("doc_id", "start").collect()
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     sequences = {}
     for i, text in enumerate(TEXTS):
         own = [r for r in rows if r.doc_id == i]
