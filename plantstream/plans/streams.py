@@ -83,6 +83,14 @@ def first_of_copies(deliveries: DataFrame) -> DataFrame:
     return first_delivery(deliveries, ["key", "value"], ["kafka_ts", "partition", "offset"])
 
 
+def without_landed_copies(deliveries: DataFrame, landed: DataFrame) -> DataFrame:
+    """Deliveries of which ``landed`` holds no copy that was stored earlier."""
+    place = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in ("kafka_ts", "partition", "offset")))
+    copy = (F.col("new.key").eqNullSafe(F.col("old.key")) & F.col("new.value").eqNullSafe(F.col("old.value"))
+            & (place("old") <= place("new")))
+    return deliveries.alias("new").join(landed.alias("old"), copy, "left_anti")
+
+
 def threshold_alerts(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """An alert per clean reading outside its sensor's registered valid range."""
     ok = clean_readings(decode_topic(messages)).select("partition", "offset", "sensor_id", "ts", "value")
@@ -198,16 +206,36 @@ def run_running_state(spark: SparkSession, topic: Topic, out: str, **src) -> Dat
     return result(spark, out, "update", ("sensor_id",))
 
 
-def run_first_deliveries(spark: SparkSession, topic: Topic, out: str, **src) -> DataFrame:
+def run_first_deliveries(spark: SparkSession, topic: Topic, out: str, watermark: str = "10 minutes",
+                         **src) -> DataFrame:
     """Redelivered copies dropped, corrections kept; decoded fields of what stays.
 
-    The stream keeps no state.  Each micro-batch lands one delivery per group of
-    copies, and reading the sink compares batches, so a message counts however
-    late it comes.
+    Each micro-batch lands the deliveries of which neither itself nor the recent part
+    of the sink holds an earlier copy.  Recent is what was stored after the watermark,
+    which trails the latest landed ``kafka_ts``.  A message behind the watermark still
+    lands; reading the sink drops it if it is a copy after all.
     """
-    stream = raw_deliveries(messages_stream(spark, topic, **src))
-    run_available(stream, f"{out}/sink", f"{out}/checkpoint", "update", per_batch=first_of_copies)
-    first = first_of_copies(spark.read.parquet(f"{out}/sink").drop("batch_id"))
+    sink, latest = f"{out}/sink", None
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal latest
+        last = lambda df: df.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
+        new = first_of_copies(batch)
+        if batch_id > 0:
+            landed = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") < batch_id).drop("batch_id")
+            latest = last(landed) if latest is None else latest
+            since = F.timestamp_micros(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {watermark}")
+            new = without_landed_copies(new, landed.where(F.col("kafka_ts") >= since))
+        path = f"{sink}/batch_id={batch_id}"
+        new.write.mode("overwrite").parquet(path)
+        times = [t for t in (latest, last(batch.sparkSession.read.parquet(path))) if t is not None]
+        latest = max(times, default=None)
+
+    query = (raw_deliveries(messages_stream(spark, topic, **src)).writeStream
+             .option("checkpointLocation", f"{out}/checkpoint")
+             .foreachBatch(write_batch).trigger(availableNow=True).start())
+    query.awaitTermination()
+    first = first_of_copies(spark.read.parquet(sink).drop("batch_id"))
     dec = decode_topic(first.withColumn("key", F.lit(None).cast("binary")))
     return dec.select("partition", "offset", "kafka_ts", "reading_id", "sensor_id", "ts", "value")
 
