@@ -1,13 +1,14 @@
 """Mine phrases of two to four words that belong together, for each language.
 
-SON partitioning counts phrases without moving the rare ones.  Each task cuts its texts into
-shards of bounded size and mines each shard completely, with the support lowered to the shard's
-share of the language: a phrase that is frequent overall is frequent in at least one shard.  The
-union of what the shards find is then counted exactly over all texts.  Words and pairs come
-first; longer phrases are looked for only where all pairs in them are frequent.
+SON partitioning finds the candidates.  The tasks are dealt to a few shards, and each shard is
+mined completely, at the support divided by the number of shards: a phrase that is frequent
+overall is at least that frequent in one of them.  The union of what the shards find is then
+counted exactly over all texts.  Words and pairs come first; longer phrases are looked for only
+where all pairs in them are frequent.
 
-Phrases are counted as 64-bit hashes and spelled out at the end.  The candidates reach the tasks
-as a Bloom filter of at most 128 MB; what it lets through by chance is counted exactly too.
+Phrases are counted as 64-bit hashes.  The candidates reach the tasks as a Bloom filter of at
+most 128 MB; what it lets through by chance is counted exactly too.  Each frequent phrase is
+spelled out only from texts of one hash, which was noted while counting.
 
 Defined cases: a null text is empty, a null language is ``und``; repeated rows count as often as
 they occur; a text without words adds nothing; equal scores are ranked by count, then by phrase.
@@ -28,12 +29,14 @@ from plantstream.llm.words import BLOCK_BYTES, LOWER_CODES, mix, range_hashes, t
 from plantstream.session import materialize
 
 LONGEST = 4
-#: Words of a shard; each takes some 40 bytes while the shard is mined.
-SHARD_WORDS = 6_000_000
+#: Shards of the corpus.  More of them lower the support within a shard.
+SHARDS = 6
+#: Words that a task counts at once; each takes some 50 bytes.
+SLICE_WORDS = 3_000_000
 #: Phrase lengths that are mined together.
 ROUNDS = [(1, 2), (3, LONGEST)]
-#: Phrases that a task remembers to have spelled out; beyond that it may repeat some.
-SPELLED = 4_000_000
+#: Texts are told apart by so many hashes when phrases are spelled out.
+TEXT_HASHES = 1 << 20
 #: Parts in which a language is ranked before its best phrases meet.
 RANK_PARTS = 64
 
@@ -43,22 +46,32 @@ _GAP[[*b" \t", *np.flatnonzero(_BREAK)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+_BLOCK = 1 << 18
+
+
+def _blocks(n: int) -> Iterator[slice]:
+    """Slices of bounded size, which keep intermediate arrays small."""
+    return (slice(i, min(i + _BLOCK, n)) for i in range(0, n, _BLOCK))
+
+
 class Words:
-    """Words of one language: their hashes, and whether the next one follows in the same piece
-    of text.  ``spans`` (starts and ends in ``data``) are kept only to spell them out."""
+    """Words of one language: their hashes, whether the next one follows in the same piece of
+    text, and the hash of their text."""
 
-    def __init__(self, hashes: np.ndarray, linked: np.ndarray, spans: np.ndarray | None = None):
-        self.hashes, self.linked, self.spans = hashes, linked, spans
+    def __init__(self, hashes: np.ndarray, linked: np.ndarray, text: np.ndarray):
+        self.hashes, self.linked, self.text = hashes, linked, text
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray]]:
         """For each length, the hashes of the phrases starting at each word; 0 where none can."""
-        found, fits = self.hashes.copy(), np.ones(len(self.hashes), bool)
+        found = self.hashes.copy()
         yield 1, found
         for n in range(2, LONGEST + 1):
-            fits[: len(fits) - n + 2] &= self.linked[n - 2 :]
-            fits[len(fits) - n + 1 :] = False
-            found[: len(found) - n + 1] = mix(found[: len(found) - n + 1] * _STEP + self.hashes[n - 1 :])
-            found[~fits] = 0
+            last = len(found) - n + 1
+            for i in _blocks(max(last, 0)):
+                ends = slice(i.start + n - 1, i.stop + n - 1)
+                fits = (found[i] != 0) & self.linked[i.start + n - 2 : i.stop + n - 2]
+                found[i] = np.where(fits, mix(found[i] * _STEP + self.hashes[ends]), 0)
+            found[max(last, 0) :] = 0
             yield n, found
 
 
@@ -66,8 +79,8 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return np.array(["und" if x is None else x for x in batch["lang"].to_pylist()], object)
 
 
-def _words(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[str, Words, bytes]]:
-    """The words of each language in a group of texts, and the texts joined."""
+def _words(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[str, Words, np.ndarray, bytes]]:
+    """The words of each language in a group of texts, their starts and ends, and the texts joined."""
     joined = b"\n".join(texts) + b"\n"
     data = np.frombuffer(joined, np.uint8)
     edges = np.diff((~_GAP[data]).view(np.int8), prepend=np.int8(0))
@@ -82,54 +95,51 @@ def _words(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[str, Wor
         hashes[first:last] = range_hashes(codes, starts[first:last] - begin, ends[first:last] - begin)
         first = last
     langs, of = np.unique(_languages(batch), return_inverse=True)
-    bounds = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
-    owner = np.repeat(of, np.diff(bounds))
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts])))
+    owner, text = np.repeat(of, sizes), np.repeat(batch["text_hash"].to_numpy(), sizes)
     for i, lang in enumerate(langs):
         own = owner == i
         salt = mix(np.array([zlib.crc32(lang.encode("utf-8", "replace"))], np.uint64))
-        yield lang, Words(mix(hashes[own] ^ salt), linked[own], np.stack([starts[own], ends[own]])), joined
+        yield lang, Words(mix(hashes[own] ^ salt), linked[own], text[own]), np.stack([starts[own], ends[own]]), joined
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    """A task's words by language, in shards of bounded size."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Words]]:
+    """A task's shard and its words by language, in slices of bounded size."""
     held: dict[str, list[Words]] = {}
-    size = 0
+    size = shard = 0
 
-    def release() -> Iterator[tuple[str, Words]]:
+    def release() -> Iterator[tuple[int, Words]]:
         while held:
-            lang, parts = held.popitem()
-            yield lang, Words(np.concatenate([p.hashes for p in parts]), np.concatenate([p.linked for p in parts]))
+            parts = held.popitem()[1]
+            columns = [np.concatenate([getattr(p, name) for p in parts]) for name in ("hashes", "linked", "text")]
+            parts.clear()
+            yield shard, Words(*columns)
 
     for batch, texts in text_groups(batches):
-        for lang, words, _ in _words(batch, texts):
-            held.setdefault(lang, []).append(Words(words.hashes, words.linked))
+        shard = batch["shard"][0].as_py()
+        for lang, words, _, _ in _words(batch, texts):
+            held.setdefault(lang, []).append(words)
             size += len(words.hashes)
-        if size >= SHARD_WORDS:
+        if size >= SLICE_WORDS:
             yield from release()
             size = 0
     yield from release()
 
 
 def _counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes and how often each occurs."""
-    hashes = np.sort(hashes)
+    """Distinct hashes and how often each occurs.  Sorts them in place."""
+    hashes.sort()
     first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
     return hashes[first], np.diff(np.append(first, len(hashes)))
 
 
-def _among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """Which hashes are in a sorted list."""
-    if not len(listed):
-        return np.zeros(len(hashes), bool)
-    return listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes
-
-
 def _held(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Which hashes a Bloom filter may hold."""
     held = hashes != 0
-    for shift in (0, 32):
-        at = (hashes >> np.uint64(shift)) & np.uint64(len(bitmap) * 8 - 1)
-        held &= (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    for i in _blocks(len(hashes)):
+        for shift in (0, 32):
+            at = (hashes[i] >> np.uint64(shift)) & np.uint64(len(bitmap) * 8 - 1)
+            held[i] &= (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
     return held
 
 
@@ -142,7 +152,9 @@ def _bloom(found: DataFrame) -> np.ndarray:
 
 
 def _per_task(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
-    return docs.select("lang", "text").mapInArrow(run, schema)
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(TEXT_HASHES - 1))
+    shard = F.spark_partition_id() % SHARDS
+    return docs.select("lang", "text", text_hash.alias("text_hash"), shard.alias("shard")).mapInArrow(run, schema)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -150,88 +162,95 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches):
-            for lang, words, _ in _words(batch, texts):
+            for lang, words, _, _ in _words(batch, texts):
                 yield pa.RecordBatch.from_pydict({"lang": [lang], "n": [len(words.hashes)]})
 
     return _per_task(docs, run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _mine_shards(docs: DataFrame, totals: dict[str, int], support: int, lengths: tuple[int, int], pairs) -> DataFrame:
-    """Hashes of the phrases that are frequent in some shard for its size."""
+def _mine_shards(docs: DataFrame, support: int, lengths: tuple[int, int], pairs) -> DataFrame:
+    """Hashes of the phrases that are frequent in some shard.  Long phrases count only where
+    all pairs in them are among ``pairs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _shards(batches):
-            # The least count whose share of the shard reaches that of the support overall.
-            least = max(1, -(-support * len(words.hashes) // max(totals[lang], 1)))
-            alive = np.ones(len(words.hashes), bool)
+        for shard, words in _slices(batches):
+            paired = None
             for n, hashes in words.phrases():
-                if n > lengths[1]:
-                    break
                 if n == 2 and pairs is not None:
-                    alive = _held(hashes, pairs.value)
-                if n < lengths[0]:
-                    continue
-                if n > 1:
-                    alive[:-1] &= alive[1:]
-                    alive &= hashes != 0
-                found, counts = _counted(hashes[alive])
-                found = found[counts >= least]
-                alive[alive] = _among(hashes[alive], found)
-                yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64)})
+                    paired = _held(hashes, pairs.value)
+                if lengths[0] <= n <= lengths[1]:
+                    possible = hashes != 0
+                    for i in range(n - 1 if paired is not None else 0):
+                        possible[: len(possible) - i] &= paired[i:]
+                    found, counts = _counted(hashes[possible])
+                    yield pa.RecordBatch.from_pydict(
+                        {"shard": np.full(len(found), shard, np.int32), "hash": found.view(np.int64), "a": counts}
+                    )
 
-    return _per_task(docs, run, "hash long").distinct()
+    counts = _per_task(docs, run, "shard int, hash long, a long").groupBy("shard", "hash").agg(F.sum("a").alias("a"))
+    return counts.where(F.col("a") * SHARDS >= support).select("hash").distinct()
 
 
 def _count_candidates(docs: DataFrame, candidates, support: int, lengths: tuple[int, int]) -> DataFrame:
-    """hash and a, the exact number of occurrences, of the candidates that reach the support."""
+    """hash, a (the exact number of occurrences) and the hash of a text with it, for each
+    candidate that reaches the support."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _shards(batches):
+        for _, words in _slices(batches):
             for n, hashes in words.phrases():
                 if lengths[0] <= n <= lengths[1]:
-                    found, counts = _counted(hashes[_held(hashes, candidates.value)])
-                    yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "a": counts})
-
-    counts = _per_task(docs, run, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
+                    at = np.flatnonzero(_held(hashes, candidates.value))
+                    found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_pydict(
+                        {"hash": found.view(np.int64), "a": counts, "text_hash": words.text[at[first]]}
+                    )
+
+    counts = _per_task(docs, run, "hash long, a long, text_hash long").groupBy("hash")
+    counts = counts.agg(F.sum("a").alias("a"), F.min("text_hash").alias("text_hash"))
     return counts.where(F.col("a") >= support)
 
 
 def _spell(docs: DataFrame, frequent) -> DataFrame:
-    """hash, lang and phrase of the frequent phrases, and of a few others."""
+    """hash, lang and phrase of the phrases whose hash, with that of the text, is in a filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = np.empty(0, np.uint64)
         for batch, texts in text_groups(batches):
-            for lang, words, joined in _words(batch, texts):
+            for lang, words, (starts, ends), joined in _words(batch, texts):
                 for n, hashes in words.phrases():
-                    at = np.flatnonzero(_held(hashes, frequent.value))
-                    at = at[~_among(hashes[at], spelled)]
+                    at = np.flatnonzero(_held(np.where(hashes != 0, hashes ^ _spread(words.text), 0), frequent.value))
                     new, first = np.unique(hashes[at], return_index=True)
-                    starts, ends = words.spans[0][at[first]], words.spans[1][at[first] + n - 1]
-                    phrases = [b" ".join(joined[a:b].lower().split()) for a, b in zip(starts, ends, strict=True)]
-                    spelled = np.sort(np.concatenate([spelled, new])) if len(spelled) < SPELLED else new
+                    spans = zip(starts[at[first]], ends[at[first] + n - 1], strict=True)
+                    phrases = [b" ".join(joined[a:b].lower().split()).decode("utf-8", "replace") for a, b in spans]
                     yield pa.RecordBatch.from_pydict({
                         "hash": new.view(np.int64),
                         "lang": pa.array([lang] * len(new), pa.string()),
-                        "phrase": pa.array([p.decode("utf-8", "replace") for p in phrases], pa.string()),
+                        "phrase": pa.array(phrases, pa.string()),
                     })
 
     found = _per_task(docs, run, "hash long, lang string, phrase string")
     return found.groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
 
 
-def frequent_phrases(docs: DataFrame, totals: dict[str, int], support: int) -> DataFrame:
+def _spread(text_hash: np.ndarray) -> np.ndarray:
+    """A text's hash, moved to bits in both halves of a phrase's."""
+    text_hash = text_hash.astype(np.uint64)
+    return text_hash << np.uint64(32) | text_hash
+
+
+def frequent_phrases(docs: DataFrame, support: int) -> DataFrame:
     """lang, phrase and a (occurrences) of all phrases of up to four words that occur at least
     ``support`` times in their language."""
     share = docs.sparkSession.sparkContext.broadcast
     pairs, rounds = None, []
     for lengths in ROUNDS:
-        candidates = materialize(_mine_shards(docs, totals, support, lengths, pairs), "phrase-candidates")
+        candidates = materialize(_mine_shards(docs, support, lengths, pairs), "phrase-candidates")
         counts = _count_candidates(docs, share(_bloom(candidates)), support, lengths)
         rounds.append(materialize(counts, "phrase-counts"))
         pairs = share(_bloom(rounds[-1]))
     counts = rounds[0].unionByName(rounds[1])
-    return counts.join(_spell(docs, share(_bloom(counts))), "hash").select("lang", "phrase", "a")
+    spread = F.shiftleft("text_hash", 32).bitwiseOR(F.col("text_hash"))
+    places = counts.select(F.col("hash").bitwiseXOR(spread).alias("hash"))
+    return counts.join(_spell(docs, share(_bloom(places))), "hash").select("lang", "phrase", "a")
 
 
 def score_phrases(frequent: DataFrame) -> DataFrame:
@@ -266,15 +285,13 @@ def score_phrases(frequent: DataFrame) -> DataFrame:
 def best_phrases(docs: DataFrame, support: int = 30, most: int = 2000) -> DataFrame:
     """The ``most`` highest-scoring phrases of each language: lang, rank, phrase, a (how often it
     occurs), l and r (how often its parts do), n (words of the language) and score."""
-    words = materialize(count_words(docs), "word-counts")
-    totals = {row.lang: row.n for row in words.collect()}
-    scored = score_phrases(materialize(frequent_phrases(docs, totals, support), "frequent-phrases"))
+    scored = score_phrases(materialize(frequent_phrases(docs, support), "frequent-phrases"))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     part = F.pmod(F.hash("phrase"), F.lit(RANK_PARTS))
     best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
     best = best.where(F.col("rank") <= most)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
-    best = best.where(F.col("rank") <= most).join(words, "lang")
+    best = best.where(F.col("rank") <= most).join(count_words(docs), "lang")
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-import pytest
+import pyarrow as pa
 
 from plantstream.llm import phrases
 from plantstream.llm.phrases import best_phrases
@@ -40,9 +40,18 @@ def expected(rows, support, most):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard", [50, 6_000_000])
-def test_best_phrases(spark, monkeypatch, shard):
-    monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
+def test_slices_hold_every_word(monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE_WORDS", 50)
+    texts = [f"w{i} " * i for i in range(60)]
+    columns = {"text": texts, "lang": ["en", "de"] * 30, "text_hash": range(60), "shard": [2] * 60}
+    batch = pa.RecordBatch.from_pydict(columns)
+    slices = list(phrases._slices(batch.slice(i, 6) for i in range(0, 60, 6)))
+    assert len(slices) > 10 and {shard for shard, _ in slices} == {2}
+    found = Counter(x for _, words in slices for x in words.text.tolist())
+    assert found == {i: i for i in range(1, 60)}
+
+
+def test_best_phrases(spark):
     rng = random.Random(1)
     said = ["new york city", "New  York", "ice\tcream", "über uns", "a b c d", "b c", "x", "Y", "z,", "é;", "of the", "the\n"]
     rows = [(i, " ".join(rng.choices(said, k=rng.randrange(40))), rng.choice(["en", "de", None])) for i in range(300)]
