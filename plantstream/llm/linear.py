@@ -37,11 +37,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def telling_columns(x: Features, y: np.ndarray, most: int, least_rows: int = 3) -> np.ndarray:
-    """The columns whose presence differs most between the classes, by the z-score of the
-    difference of two shares."""
+    """The columns whose presence differs most between the classes."""
     n = np.bincount(x.column, minlength=WIDTH)
-    positive = np.bincount(x.column, y[x.row], minlength=WIDTH)
-    base = y.mean()
+    return telling_counts(n, np.bincount(x.column, y[x.row], minlength=WIDTH), y.mean(), most, least_rows)
+
+
+def telling_counts(n: np.ndarray, positive: np.ndarray, base: float, most: int, least_rows: int = 3) -> np.ndarray:
+    """The same from counts: how many texts have each column, and how many of these are
+    positive, as ``base`` of all texts are.  Ranks by the z-score of the difference."""
     z = np.abs(positive - n * base) / np.sqrt(n * base * (1 - base) + 1e-9)
     z[n < least_rows] = 0
     best = np.argsort(-z, kind="stable")[:most]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantstream.llm.membership import collect_bitmap, filter_bits
-from plantstream.llm.words import BLOCK_BYTES, LOWER_CODES, mix, range_hashes, text_groups
+from plantstream.llm.words import hash_spans, mix, text_groups
 from plantstream.session import materialize
 
 LONGEST = 4
@@ -87,13 +87,7 @@ def _words(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[str, Wor
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts]
     linked = np.append(piece[1:] == piece[:-1], False)[: len(starts)]
-    hashes, first = np.empty(len(starts), np.uint64), 0
-    while first < len(starts):
-        begin = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES)))
-        codes = LOWER_CODES[data[begin : ends[last - 1]]]
-        hashes[first:last] = range_hashes(codes, starts[first:last] - begin, ends[first:last] - begin)
-        first = last
+    hashes = hash_spans(data, starts, ends)
     langs, of = np.unique(_languages(batch), return_inverse=True)
     sizes = np.diff(np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts])))
     owner, text = np.repeat(of, sizes), np.repeat(batch["text_hash"].to_numpy(), sizes)

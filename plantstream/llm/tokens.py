@@ -10,15 +10,13 @@ import os
 
 import numpy as np
 
-from plantstream.llm.words import mix, range_hashes, split_words
+from plantstream.llm.words import EXACT_CODES, hash_spans, split_words
 
-#: Words that a worker remembers; beyond that it starts afresh.
-MAX_WORDS = 3_000_000
+#: Bytes of words and ids that a worker remembers; beyond that it starts afresh.
+MAX_BYTES = 64_000_000
 #: New words are encoded in lines of so many, with this mark between them.
 LINE, MARK = 64, b"0"
 
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
-
 
 def _ranges(starts: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All positions of ranges of the given sizes, one after the other."""
@@ -81,9 +79,10 @@ class WordMemory:
         """Ids of each text."""
         data, starts, ends, bounds = self.split(texts)
         hashes, first, of = np.unique(
-            range_hashes(_EXACT[data], starts, ends), return_index=True, return_inverse=True
+            hash_spans(data, starts, ends, EXACT_CODES), return_index=True, return_inverse=True
         )
-        if len(self.tables[0][0]) + len(hashes) > MAX_WORDS:
+        held = sum(column.nbytes for table in self.tables for column in table)
+        if held + self.pool.nbytes > MAX_BYTES:
             self._forget()
         at, size, known = self._find(hashes)
         if not known.all():

@@ -23,7 +23,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame
 
-from plantstream.llm.words import add_columns, mix, range_hashes, split_words
+from plantstream.llm.words import EXACT_CODES, add_columns, hash_spans, mix, split_words
 
 MIN_WORDS, MIN_PERIODS = 6, 4
 
@@ -32,10 +32,6 @@ RUN_FIELDS = (
     "runs_sha256 string, collapsed_sha256 string"
 )
 
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
-#: Words are hashed in blocks of about this many bytes.
-_BLOCK = 250_000
-
 
 def longest_lyndon_words(letters: list[int]) -> list[int]:
     """Length of the longest Lyndon word that starts at each position."""
@@ -138,25 +134,13 @@ def _repetitive_stretches(hashes: np.ndarray, owner: np.ndarray) -> list[np.ndar
     return []
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        begin = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, begin + _BLOCK)))
-        codes = _EXACT[data[begin : ends[last - 1]]]
-        hashes[first:last] = range_hashes(codes, starts[first:last] - begin, ends[first:last] - begin)
-        first = last
-    return hashes
-
-
 def text_runs(texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
     """Runs of each text as (start, length, period) in words, by start and then period."""
     data, starts, ends, bounds = split_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     runs: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     joined = data.tobytes()
-    for stretch in _repetitive_stretches(_word_hashes(data, starts, ends), owner):
+    for stretch in _repetitive_stretches(hash_spans(data, starts, ends, EXACT_CODES), owner):
         words = [joined[starts[i] : ends[i]] for i in stretch.tolist()]
         rank = {word: i for i, word in enumerate(sorted(set(words)))}
         text = owner[stretch[0]]

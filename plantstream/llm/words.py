@@ -37,6 +37,8 @@ _LETTER = np.arange(256)
 _LETTER[ord("A") : ord("Z") + 1] += 32
 #: A random-looking number for each byte, the same for A-Z as for a-z.
 LOWER_CODES = mix((_LETTER.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+#: The same, but telling A-Z and a-z apart.
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -68,18 +70,25 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and the bounds of each text among them."""
-    data, starts, ends, bounds = split_words(texts)
+def hash_spans(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = LOWER_CODES
+) -> np.ndarray:
+    """Hashes of words given by their bounds, which rise.  ``codes`` holds a number for each byte."""
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
         begin = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES)))
-        codes = LOWER_CODES[data[begin : ends[last - 1]]]
-        hashes[first:last] = range_hashes(codes, starts[first:last] - begin, ends[first:last] - begin)
+        block = codes[data[begin : ends[last - 1]]]
+        hashes[first:last] = range_hashes(block, starts[first:last] - begin, ends[first:last] - begin)
         first = last
-    return hashes, bounds
+    return hashes
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and the bounds of each text among them."""
+    data, starts, ends, bounds = split_words(texts)
+    return hash_spans(data, starts, ends), bounds
 
 
 def text_groups(
