@@ -41,7 +41,23 @@ READING_PAYLOAD = T.StructType([
 
 _CORRUPT = "_corrupt_payload"
 # ISO-8601 date-time with a zone: Z or +hh:mm.
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
+# The token NaN where JSON expects a value.
+_NAN = r"(?<=[:,\[]\s{0,99})NaN(?=\s*[,}\]])"
+
+
+def payload_object(value: Column) -> Column:
+    """A payload as a variant; null unless the bytes are UTF-8 and hold one JSON object and
+    nothing else.  The token NaN is read as null."""
+    # Within brackets, text after the object is an error or a second element.
+    text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit("]"))
+    # Most payloads have no such token, and text may hold these letters.
+    parsed = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _NAN, "null")))
+    items = F.try_variant_get(parsed, "$", "array<variant>")
+    only = F.when(F.size(items) == 1, items[0])
+    return F.when(F.schema_of_variant(only).startswith("OBJECT"), only)
 
 
 def encode_rows(df: DataFrame, topic: str, key: str | Column | None = None) -> DataFrame:
@@ -113,7 +129,7 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
     for f in schema.fields:
         c = j[f.name]
         if isinstance(f.dataType, T.TimestampType):
-            ts = F.when(c.rlike(_ISO_TS), F.try_to_timestamp(c))
+            ts = F.when(c.rlike(ISO_TIMESTAMP), F.try_to_timestamp(c))
             typed[f.name] = ts
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:

@@ -15,7 +15,7 @@ from plantstream.functions.messages import finish_payload, key_text, parse_paylo
 from plantstream.operators.cleaning import latest_per_key
 from plantstream.operators.eda import moment_aggs, with_quartiles
 from plantstream.plans.common import tables
-from plantstream.session import scratch_dir, use_utc
+from plantstream.session import materialize, scratch_dir, use_utc
 from plantstream.sources.topics import Topic, read_topic
 from plantstream.tables import table_path
 
@@ -192,21 +192,23 @@ def current_readings(decoded_messages: DataFrame) -> DataFrame:
     return latest_per_key(ok, ["reading_id"], ["kafka_ts", "partition", "offset"])
 
 
-def batch_eda_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def batch_eda_report(spark: SparkSession, folder: str, out: str | None = None,
+                     topic: Topic | None = None) -> DataFrame:
     """Batch consumer: read the topic, quarantine bad messages, summarise readings per kind and unit.
 
     Writes ``<out>/quarantine`` (raw payload and error) and ``<out>/report``;
-    returns the report as read back.
+    returns the report as read back.  Without a ``topic``, reads the messages in the folder.
     """
     out = out or scratch_dir(spark, "batch_eda_report")
-    d = decoded(spark, topic_of(folder), raw=True)
+    d = decoded(spark, topic or topic_of(folder), raw=True)
     (d.where(F.col("_error").isNotNull())
      .select("partition", "offset", "kafka_ts", "key", "raw_value", "_error")
      .write.mode("errorifexists").parquet(f"{out}/quarantine"))
     cur = current_readings(d.drop("raw_value")).select("reading_id", "sensor_id", "value")
     (g,) = tables(spark, folder, "sensor_registry")
     j = cur.join(g.select("sensor_id", kind_code("sensor_kind").alias("kind"), "unit"), "sensor_id")
-    j = j.withColumn("v", clean_value("value"))
+    # Several statistics read these rows, so the topic is decoded once.
+    j = materialize(j.select("kind", "unit", "sensor_id", clean_value("value").alias("v")), "clean-readings")
     stats = j.groupBy("kind", "unit").agg(
         F.count(F.lit(1)).alias("n_readings"), F.count_distinct("sensor_id").alias("n_sensors"),
         *moment_aggs(F.col("v")))

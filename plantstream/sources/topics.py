@@ -100,13 +100,31 @@ def publish_topic(messages: DataFrame, dest: Topic, records_per_file: int = RECO
      .parquet(dest))
 
 
+def stream_to_topic(messages: DataFrame, dest: Topic, checkpoint: str, trigger: dict | None = None):
+    """Start a stream into a topic and return the running query.
+
+    With a ``topic`` column, each message goes to the topic that it names; a file topic then
+    keeps them in one folder with one log, so all topics of a micro-batch appear together."""
+    if isinstance(dest, KafkaTopic):
+        options = dest.writer_options()
+        cols = [c for c in ("key", "value", "headers", "partition") if c in messages.columns]
+        if "topic" in messages.columns:
+            cols.append("topic")
+            options.pop("topic")
+        writer = messages.select(*cols).writeStream.format("kafka").options(**options)
+    else:
+        writer = as_messages(messages).writeStream.format("parquet").option("path", dest).partitionBy("topic")
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def read_topic(spark: SparkSession, source: Topic) -> DataFrame:
     """A topic's current contents, earliest to latest offset, as a bounded table."""
     if isinstance(source, KafkaTopic):
         df = (spark.read.format("kafka").options(**source.reader_options())
               .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
         return _from_kafka(df)
-    return spark.read.schema(SENSOR_MESSAGES).parquet(source)
+    return spark.read.schema(SENSOR_MESSAGES).parquet(source).select(*MESSAGE_COLUMNS)
 
 
 def stream_topic(spark: SparkSession, source: Topic, max_messages_per_batch: int = 50_000,
