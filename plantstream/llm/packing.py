@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.llm.tokens import WordTokens
+from plantstream.llm.tokens import WordTokens, release_memory
 from plantstream.llm.words import text_groups
 
 
@@ -141,7 +141,7 @@ def pack_texts(
     names = [f.split()[0] for f in _PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Worker processes outlive tasks, and with them the words they have met.
+        # Worker processes outlive tasks, so they keep the tokenizer but not the words.
         key = hash(content.value)
         encoder = _encoders.get(key) or _encoders.setdefault(key, WordTokens(content.value))
         packer = Packer(limits)
@@ -178,6 +178,8 @@ def pack_texts(
                 made += rows(packer.add(example))
             if made:
                 yield batch(made)
+        encoder.forget()
+        release_memory()
         if made := list(rows(packer.finish())):
             yield batch(made)
 

@@ -6,9 +6,11 @@ arrays, and runs the tokenizer on new words only.
 
 from __future__ import annotations
 
+import ctypes
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from plantstream.llm.words import EXACT_CODES, hash_spans, split_words
 
@@ -24,11 +26,20 @@ def _ranges(starts: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - (total - size), size)
 
 
+def release_memory() -> None:
+    """Give memory that a worker no longer uses back to the system, for the tasks after it."""
+    pa.default_memory_pool().release_unused()
+    # Not every C library can do it.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class WordMemory:
     """Encodes texts word by word.  What a word is, and its ids, are up to the subclasses."""
 
     def __init__(self) -> None:
-        self._forget()
+        self.forget()
 
     def split(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Joined bytes, starts and ends of the words, and bounds of each text among them."""
@@ -39,7 +50,7 @@ class WordMemory:
         one has, and all ids."""
         raise NotImplementedError
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.pool = np.empty(1 << 16, np.uint32)
         self.used = 0
         # Large and small tables of sorted word hashes, with the place of their ids.
@@ -83,7 +94,7 @@ class WordMemory:
         )
         held = sum(column.nbytes for table in self.tables for column in table)
         if held + self.pool.nbytes > MAX_BYTES:
-            self._forget()
+            self.forget()
         at, size, known = self._find(hashes)
         if not known.all():
             new = first[~known]
