@@ -30,6 +30,12 @@ def is_clean(c: str | Column) -> Column:
     )
 
 
+def finite(c: str | Column) -> Column:
+    """The number, or null if it is NaN or infinite, so that statistics leave it out."""
+    v = _col(c)
+    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+
+
 def clean_value(c: str | Column) -> Column:
     """The value when it is clean, else null."""
     return F.when(is_clean(c), _col(c))

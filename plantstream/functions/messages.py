@@ -48,13 +48,13 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\
 _NAN = r"(?<=[:,\[]\s{0,99})NaN(?=\s*[,}\]])"
 
 
-def payload_object(value: Column) -> Column:
+def payload_object(value: Column, nan: str = "null") -> Column:
     """A payload as a variant; null unless the bytes are UTF-8 and hold one JSON object and
-    nothing else.  The token NaN is read as null."""
+    nothing else.  The token NaN is read as the JSON value ``nan``."""
     # Within brackets, text after the object is an error or a second element.
     text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit("]"))
     # Most payloads have no such token, and text may hold these letters.
-    parsed = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _NAN, "null")))
+    parsed = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _NAN, nan)))
     items = F.try_variant_get(parsed, "$", "array<variant>")
     only = F.when(F.size(items) == 1, items[0])
     return F.when(F.schema_of_variant(only).startswith("OBJECT"), only)
@@ -85,17 +85,34 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def _wrong_kind(fields: list[T.StructField]) -> str:
-    """Pattern for a field whose JSON value is of another kind: a text field without
-    quotes, or a number with them."""
+def _doubtful(schema: T.StructType) -> str:
+    """Pattern for payloads that the lenient parse may misread: a text without quotes or a number
+    with them, anything after a closing brace or instead of one, an escaped field name.  What it
+    finds needn't be wrong, as it may lie in a field that isn't read."""
     is_text = {T.StringType(), T.TimestampType()}
-    texts = "|".join(re.escape(f.name) for f in fields if f.dataType in is_text)
-    numbers = "|".join(re.escape(f.name) for f in fields if f.dataType not in is_text)
+    texts = "|".join(re.escape(f.name) for f in schema if f.dataType in is_text)
+    numbers = "|".join(re.escape(f.name) for f in schema if f.dataType not in is_text)
     parts = [rf'"(?:{texts})"\s*:\s*(?:[^"\sn]|n(?!ull))' if texts else "",
-             rf'"(?:{numbers})"\s*:\s*"' if numbers else ""]
+             rf'"(?:{numbers})"\s*:\s*"' if numbers else "",
+             r"\}\s*[^\s]", r"[^}\s]\s*$", r'\\u[^"]*"\s*:']
     return "|".join(p for p in parts if p)
 
 
+def _of_kind(payload: Column, field: T.StructField) -> Column:
+    """Whether a field of a payload, given as a variant, has the JSON kind of its type, or is
+    null or absent."""
+    kind = F.schema_of_variant(F.try_variant_get(payload, f"$['{field.name}']", "variant"))
+    if field.dataType in (T.StringType(), T.TimestampType()):
+        fits = kind == "STRING"
+    elif field.dataType == T.LongType():
+        fits = kind == "BIGINT"
+    elif field.dataType == T.DoubleType():
+        fits = ~kind.rlike("^(STRING|BOOLEAN|OBJECT|ARRAY)")
+    else:
+        fits = F.lit(True)
+    return kind.isNull() | (kind == "VOID") | fits
+
+
 def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -> Column:
     """First decoding step: the lenient JSON parse plus the byte-level checks.
 
@@ -108,9 +125,10 @@ def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                           "allowNonNumericNumbers": "true"})
     empty = raw.isNull() | (F.length(raw) == 0)
-    # The parser is lenient about kinds of values, and about text after the object.
-    odd = text.rlike(_wrong_kind(schema.fields)) | ~text.rlike(r"\}\s*$")
-    return F.struct(F.when(odd, text).alias("odd"), empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
+    # The parse is lenient about kinds of values and about text after the object, so what may be
+    # wrong is parsed strictly as well.
+    odd = text.rlike(_doubtful(schema))
+    return F.struct(odd.alias("odd"), F.when(odd, payload_object(raw, "0")).alias("strict"), empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
                     F.when(~empty, parsed).alias("json"))
 
 
@@ -126,6 +144,7 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
     j = p["json"]
     typed = {}
     bad_ts = F.lit(False)
+    wrong = p["odd"] & p["strict"].isNull()
     for f in schema.fields:
         c = j[f.name]
         if isinstance(f.dataType, T.TimestampType):
@@ -134,9 +153,10 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:
             typed[f.name] = c
-        of_kind = p["odd"].isNull() | ~p["odd"].rlike(_wrong_kind([f]))
-        typed[f.name] = F.when(of_kind, typed[f.name])
-    malformed = j.isNull() | p["odd"].isNotNull() | j[_CORRUPT].isNotNull() | bad_ts
+        fits = ~p["odd"] | (p["strict"].isNotNull() & _of_kind(p["strict"], f))
+        typed[f.name] = F.when(fits, typed[f.name])
+        wrong = wrong | ~fits
+    malformed = j.isNull() | wrong | j[_CORRUPT].isNotNull() | bad_ts
     error = (F.when(p["empty"], F.lit("empty"))
              .when(p["bad_utf8"], F.lit("invalid_utf8"))
              .when(malformed, F.lit("malformed")))

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstream.functions.cleaning import finite
+
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], rename: Mapping[str, str] | None = None) -> DataFrame:
     """Select, rename and cast columns; unparseable and non-finite doubles become null."""
@@ -84,7 +86,8 @@ def fill_missing(df: DataFrame, strategies: Mapping[str, object], by: Sequence[s
 
     ``strategies`` maps a column to ``"mean"``, ``"median"`` or ``("const", value)``.
     Statistics are taken overall or per ``by`` group; an all-null column (or
-    group) has no mean or median and stays null.  Means come from one
+    group) has no mean or median and stays null.  NaN and infinity don't count in
+    either, and aren't filled themselves.  Means come from one
     aggregation, medians from ``exact_quantiles``; both are joined back per
     group (overall statistics enter as scalar subqueries).
     """
@@ -94,10 +97,10 @@ def fill_missing(df: DataFrame, strategies: Mapping[str, object], by: Sequence[s
     out = df
     means = [c for c, how in strategies.items() if how == "mean"]
     if means:
-        out = join_groups(out, df.groupBy(*by).agg(*[F.avg(c).alias(f"_fill_{c}") for c in means]), by)
+        out = join_groups(out, df.groupBy(*by).agg(*[F.avg(finite(c)).alias(f"_fill_{c}") for c in means]), by)
     for c, how in strategies.items():
         if how == "median":
-            out = join_groups(out, group_median(df, by, c, f"_fill_{c}"), by)
+            out = join_groups(out, group_median(df.select(*by, finite(c).alias(c)), by, c, f"_fill_{c}"), by)
     for c, how in strategies.items():
         if isinstance(how, tuple) and how[0] == "const":
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(how[1]).cast(df.schema[c].dataType)))

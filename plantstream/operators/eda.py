@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantstream.functions.cleaning import finite
 from plantstream.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -77,9 +78,9 @@ SUMMARY_COLUMNS = ["n", "mean", "stddev", "min_value", "q1", "median", "q3", "ma
 def numeric_summary(df: DataFrame, value: Column, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """Count, mean, spread, extremes and quartiles of ``value`` overall or per group.
 
-    Groups whose values are all null still appear with n 0.
+    NaN and infinity count as null.  Groups whose values are all null still appear with n 0.
     """
-    d = df.select(*by, value.alias("_v"))
+    d = df.select(*by, finite(value).alias("_v"))
     stats = d.groupBy(*by).agg(*moment_aggs(F.col("_v")))
     return _unpack_quartiles(with_quartiles(stats, d, "_v", by, exact)).select(*by, *SUMMARY_COLUMNS)
 
@@ -94,8 +95,7 @@ def numeric_summary_long(df: DataFrame, measures: Sequence[str], by: Sequence[st
     stacked = df.select(*by, F.inline(F.array(*[
         F.struct(F.lit(m).alias(measure_col), F.col(m).cast("double").alias("_v")) for m in measures
     ])))
-    v = F.when(~F.isnan("_v"), F.col("_v"))
-    return numeric_summary(stacked, v, [*by, measure_col], exact)
+    return numeric_summary(stacked, F.col("_v"), [*by, measure_col], exact)
 
 
 def value_counts(df: DataFrame, col: str, k: int = 20) -> DataFrame:
@@ -187,20 +187,26 @@ def category_correlations(cells: DataFrame, key_cols: Sequence[str], category: s
         for j, (a, b) in enumerate(pairs)])))
 
 
-def quartile_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Exact q1 and q3 per group with the outlier fences q1 - k*IQR and q3 + k*IQR."""
-    q = exact_quantiles(df, value, by, [0.25, 0.75], "_q")
+def quartile_fences(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5, exact: bool = True) -> DataFrame:
+    """q1 and q3 per group with the outlier fences q1 - k*IQR and q3 + k*IQR."""
+    if exact:
+        q = exact_quantiles(df, value, by, [0.25, 0.75], "_q")
+    else:
+        q = df.groupBy(*by).agg(F.percentile_approx(value, [0.25, 0.75], 10_000).alias("_q"))
     return q.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
                     (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("_lo"),
                     (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("_hi"))
 
 
-def flag_outliers(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
+def flag_outliers(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5,
+                  exact: bool = True) -> DataFrame:
     """Flag values strictly outside their group's [q1 - k*IQR, q3 + k*IQR].
 
-    The fences are one row per group and joined back with null-safe keys.
+    NaN and infinity count as missing: they don't move the fences and aren't flagged.
+    Quartiles are approximate unless ``exact``.  The fences are one row per group and
+    joined back with null-safe keys.
     """
-    v = F.col(value)
-    joined = join_groups(df, quartile_fences(df, value, by, k), by)
+    v = finite(value)
+    joined = join_groups(df, quartile_fences(df.select(*by, v.alias(value)), value, by, k, exact), by)
     return (joined.withColumn("is_outlier", F.coalesce((v < F.col("_lo")) | (v > F.col("_hi")), F.lit(False)))
             .drop("_lo", "_hi"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstream.functions.cleaning import clean_value, kind_code
-from plantstream.functions.messages import finish_payload, key_text, parse_payload
+from plantstream.functions.messages import finish_payload, key_text, parse_payload, payload_object
 from plantstream.operators.cleaning import latest_per_key
 from plantstream.operators.eda import moment_aggs, with_quartiles
 from plantstream.plans.common import tables
@@ -112,7 +112,7 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     schema = F.get(F.filter("headers", lambda h: h["key"] == "schema"), 0)["value"].cast("string")
     # Bare non-finite number tokens are valid payload values; list keys as for null.
     lenient = F.regexp_replace(text, r":\s*(-?Infinity|NaN)\s*([,}])", ":null$2")
-    keys = F.when(F.is_valid_utf8(text), F.json_object_keys(lenient))
+    keys = F.when(F.is_valid_utf8(text) & payload_object(lenient).isNotNull(), F.json_object_keys(lenient))
     field_set = F.array_join(F.array_sort(keys), ",")
     return (m.groupBy(F.to_date("kafka_ts").alias("day"), schema.alias("schema"), field_set.alias("field_set"))
             .agg(F.count(F.lit(1)).alias("n")))

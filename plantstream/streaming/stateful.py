@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstream.functions.cleaning import finite
+
 
 def value_stats(value: str | Column) -> list[Column]:
-    """Count, sum, mean, minimum and maximum of a measure, nulls ignored."""
-    v = F.col(value) if isinstance(value, str) else value
+    """Count, sum, mean, minimum and maximum of a measure; null, NaN and infinity are left out."""
+    v = finite(value)
     return [F.count(v).alias("n"), F.sum(v).alias("sum_value"), F.avg(v).alias("mean"),
             F.min(v).alias("min_value"), F.max(v).alias("max_value")]
 
@@ -47,9 +49,9 @@ def running_stats(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequ
     """Count, mean, extremes and latest value per key since the stream began.
 
     The latest value belongs to the row greatest in ``order_by``; state holds one
-    row per key.
+    row per key.  NaN and infinity count as null.
     """
-    v = F.col(value)
+    v = finite(value)
     return (df.groupBy(*keys)
             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("min_value"),
                  F.max(v).alias("max_value"), F.max(order_by[0]).alias("last_" + order_by[0]),

@@ -112,3 +112,25 @@ def test_decode_keeps_every_message(spark, odd):
     d = decode_messages(spark, odd)
     assert d.count() == n
     assert d.where(F.col("_error").isNotNull()).count() > 0
+
+
+def test_structure_decides_not_patterns(spark):
+    # Made-up payloads, some deliberately corrupted.
+    schema = T.StructType([*AB, T.StructField("unit", T.StringType())])
+    cases = [
+        (b'{"a":1,"unit":"C","meta":{"unit":5,"a":"x"}}', (1, None, "C", None)),
+        (b'{"a":1,"unit":"C","note":"} \\" }, \\"a\\": \\"x"}', (1, None, "C", None)),
+        (b'{"a":1,"b":NaN,"meta":{}}', (1, "nan", None, None)),
+        (b'{"a":1,"unit":"C"}{"a":2}', (None, None, None, "malformed")),
+        (b'{"a":1,"unit":"C"},{"a":2}', (None, None, None, "malformed")),
+        (b'{"a":1} junk}', (None, None, None, "malformed")),
+        (b'{"a":1,"\\u0075nit":5}', (1, None, None, "malformed")),
+        (b'{"a":1,"\\u0075nit":"C"} \n', (1, None, "C", None)),
+        (b'{"a":"1","b":2,"unit":"C"}', (None, 2.0, "C", "malformed")),
+        (b'{"a":null,"b":null,"unit":null}', (None, None, None, None)),
+    ]
+    df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(cases)], "i int, v binary")
+    found = df.select("i", decode_payload("v", schema).alias("d")).orderBy("i").select("d.*").collect()
+    for row, (payload, want) in zip(found, cases):
+        got = tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in row)
+        assert got == want, payload
