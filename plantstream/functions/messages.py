@@ -85,17 +85,19 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def _doubtful(schema: T.StructType) -> str:
-    """Pattern for payloads that the lenient parse may misread: a text without quotes or a number
-    with them, anything after a closing brace or instead of one, an escaped field name.  What it
-    finds needn't be wrong, as it may lie in a field that isn't read."""
+def _doubtful(text: Column, schema: T.StructType) -> Column:
+    """Whether the lenient parse may misread a payload: it has a text without quotes or a number
+    with them, something after its first closing brace, or an escaped field name.  That needn't
+    be wrong, as it may lie in a field that isn't read."""
     is_text = {T.StringType(), T.TimestampType()}
     texts = "|".join(re.escape(f.name) for f in schema if f.dataType in is_text)
     numbers = "|".join(re.escape(f.name) for f in schema if f.dataType not in is_text)
     parts = [rf'"(?:{texts})"\s*:\s*(?:[^"\sn]|n(?!ull))' if texts else "",
-             rf'"(?:{numbers})"\s*:\s*"' if numbers else "",
-             r"\}\s*[^\s]", r"[^}\s]\s*$", r'\\u[^"]*"\s*:']
-    return "|".join(p for p in parts if p)
+             rf'"(?:{numbers})"\s*:\s*"' if numbers else ""]
+    brace = F.locate("}", text)
+    more = F.trim(F.substr(text, brace + 1), F.lit(" \t\r\n")) != ""
+    escaped = F.contains(text, F.lit("\\u")) & text.rlike(r'\\u[^"]*"\s*:')
+    return (brace == 0) | more | escaped | text.rlike("|".join(p for p in parts if p))
 
 
 def _of_kind(payload: Column, field: T.StructField) -> Column:
@@ -127,8 +129,9 @@ def parse_payload(value: str | Column, schema: T.StructType = READING_PAYLOAD) -
     empty = raw.isNull() | (F.length(raw) == 0)
     # The parse is lenient about kinds of values and about text after the object, so what may be
     # wrong is parsed strictly as well.
-    odd = text.rlike(_doubtful(schema))
-    return F.struct(odd.alias("odd"), F.when(odd, payload_object(raw, "0")).alias("strict"), empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
+    odd = _doubtful(text, schema)
+    strict = F.when(odd, F.struct(payload_object(raw, "0").alias("object")))
+    return F.struct(strict.alias("strict"), empty.alias("empty"), (~empty & ~F.is_valid_utf8(text)).alias("bad_utf8"),
                     F.when(~empty, parsed).alias("json"))
 
 
@@ -144,7 +147,8 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
     j = p["json"]
     typed = {}
     bad_ts = F.lit(False)
-    wrong = p["odd"] & p["strict"].isNull()
+    strict = p["strict"]["object"]
+    wrong = p["strict"].isNotNull() & strict.isNull()
     for f in schema.fields:
         c = j[f.name]
         if isinstance(f.dataType, T.TimestampType):
@@ -153,7 +157,7 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:
             typed[f.name] = c
-        fits = ~p["odd"] | (p["strict"].isNotNull() & _of_kind(p["strict"], f))
+        fits = p["strict"].isNull() | (strict.isNotNull() & _of_kind(strict, f))
         typed[f.name] = F.when(fits, typed[f.name])
         wrong = wrong | ~fits
     malformed = j.isNull() | wrong | j[_CORRUPT].isNotNull() | bad_ts
