@@ -157,7 +157,7 @@ def finish_payload(parsed: str | Column, schema: T.StructType = READING_PAYLOAD)
             bad_ts = bad_ts | (c.isNotNull() & ts.isNull())
         else:
             typed[f.name] = c
-        fits = p["strict"].isNull() | (strict.isNotNull() & _of_kind(strict, f))
+        fits = strict.isNull() | _of_kind(strict, f)
         typed[f.name] = F.when(fits, typed[f.name])
         wrong = wrong | ~fits
     malformed = j.isNull() | wrong | j[_CORRUPT].isNotNull() | bad_ts

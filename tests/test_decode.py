@@ -121,9 +121,9 @@ def test_structure_decides_not_patterns(spark):
         (b'{"a":1,"unit":"C","meta":{"unit":5,"a":"x"}}', (1, None, "C", None)),
         (b'{"a":1,"unit":"C","note":"} \\" }, \\"a\\": \\"x"}', (1, None, "C", None)),
         (b'{"a":1,"b":NaN,"meta":{}}', (1, "nan", None, None)),
-        (b'{"a":1,"unit":"C"}{"a":2}', (None, None, None, "malformed")),
-        (b'{"a":1,"unit":"C"},{"a":2}', (None, None, None, "malformed")),
-        (b'{"a":1} junk}', (None, None, None, "malformed")),
+        (b'{"a":1,"unit":"C"}{"a":2}', (1, None, "C", "malformed")),
+        (b'{"a":1,"unit":"C"},{"a":2}', (1, None, "C", "malformed")),
+        (b'{"a":1} junk}', (1, None, None, "malformed")),
         (b'{"a":1,"\\u0075nit":5}', (1, None, None, "malformed")),
         (b'{"a":1,"\\u0075nit":"C"} \n', (1, None, "C", None)),
         (b'{"a":"1","b":2,"unit":"C"}', (None, 2.0, "C", "malformed")),
