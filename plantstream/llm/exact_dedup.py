@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from plantstream.llm.membership import possibly_in, repeated_filter
 from plantstream.session import materialize
 
-_DIGEST = "text digest"
-_KEEP = "kept id"
-
 
 def _digest():
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
@@ -61,20 +58,16 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.  Only rows that may have a
     copy are shuffled."""
-    columns = docs.columns
-    hashed = docs.withColumn(_DIGEST, _digest())
-    digests = materialize(hashed.select("doc_id", _DIGEST), "text-digests")
-    filled = repeated_filter(digests, _DIGEST)
-    keep = (
-        digests.where(possibly_in(digests, F.col(_DIGEST), filled))
-        .groupBy(_DIGEST)
-        .agg(F.max("doc_id").alias(_KEEP))
-    )
-    tested = hashed.withColumn("possible copy", possibly_in(docs, F.col(_DIGEST), filled))
-    rows = tested.where("`possible copy`")
-    same = (rows[_DIGEST] == keep[_DIGEST]) & rows["doc_id"].eqNullSafe(keep[_KEEP])
-    kept = rows.join(keep, same, "left_semi").dropDuplicates([_DIGEST, "doc_id"])
-    return tested.where("NOT `possible copy`").unionByName(kept).select(*columns)
+    # The whole row travels as one column, so its names can't clash with those used here.
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", _digest().alias("sha"))
+    digests = materialize(hashed.select("doc_id", "sha"), "text-digests")
+    filled = repeated_filter(digests, "sha")
+    keep = digests.where(possibly_in(digests, F.col("sha"), filled)).groupBy("sha").agg(F.max("doc_id").alias("keep_id"))
+    tested = hashed.withColumn("hit", possibly_in(docs, F.col("sha"), filled))
+    rows = tested.where("hit")
+    same = (rows["sha"] == keep["sha"]) & rows["doc_id"].eqNullSafe(keep["keep_id"])
+    kept = rows.join(keep, same, "left_semi").dropDuplicates(["sha", "doc_id"])
+    return tested.where("NOT hit").unionByName(kept).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -303,9 +303,10 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     gone = link_documents(docs).where("component_id <> doc_id").select("doc_id")
     gone = materialize(gone, "near-copies")
     hit = possibly_in(docs, F.col("doc_id"), key_filter(gone, "doc_id"))
-    tested = docs.withColumn("possible copy", F.coalesce(hit, F.lit(False)))
-    rest = tested.where("`possible copy`").join(gone, "doc_id", "left_anti")
-    return tested.where("NOT `possible copy`").unionByName(rest).select(*docs.columns)
+    # The whole row travels as one column, so its names can't clash with those used here.
+    tested = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(hit, F.lit(False)).alias("hit"))
+    rest = tested.where("hit").join(gone, "doc_id", "left_anti")
+    return tested.where("NOT hit").unionByName(rest).select("row.*")
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:

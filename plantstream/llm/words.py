@@ -7,12 +7,13 @@ object per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -107,6 +108,11 @@ def text_groups(
             start = end
 
 
+def named(columns: Iterable[str]) -> list[Column]:
+    """Columns by their exact names, which may hold dots."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in columns]
+
+
 def add_columns(
     docs: DataFrame, fields: str, compute: Callable[[list[bytes]], list], keep: list[str] | None = None
 ) -> DataFrame:
@@ -115,13 +121,18 @@ def add_columns(
     added = T.StructType.fromDDL(fields)
     names = [f.name for f in added]
     kept = [f for f in docs.schema if f.name in (keep or docs.columns) and f.name not in names]
+    # Spark can't hand columns with dots in their names to Python, so they are numbered meanwhile.
+    read = list(dict.fromkeys([*(f.name for f in kept), "text"]))
+    short = {name: name if name == "text" else f"c{i}" for i, name in enumerate(read)}
+    given = [short[f.name] for f in kept]
+    fields_out = [*kept, *added]
+    made = [f"c{i}" for i in range(len(fields_out))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches):
             new = [pa.array(x, to_arrow_type(f.dataType)) for f, x in zip(added, compute(texts), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[f.name] for f in kept), *new], [*(f.name for f in kept), *names]
-            )
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in given), *new], made)
 
-    read = dict.fromkeys([*(f.name for f in kept), "text"])
-    return docs.select(*read).mapInArrow(run, T.StructType([*kept, *added]))
+    schema = T.StructType([T.StructField(name, f.dataType) for name, f in zip(made, fields_out, strict=True)])
+    rows = docs.select(*named(read)).toDF(*short.values()).mapInArrow(run, schema)
+    return rows.toDF(*(f.name for f in fields_out))
