@@ -17,6 +17,7 @@ from plantstream.llm.jaccard_join import drop_near_copies
 from plantstream.llm.language_id import UNKNOWN, fit_languages, predict_languages
 from plantstream.llm.packing import pack_texts
 from plantstream.llm.secret_scan import redact_secrets
+from plantstream.llm.words import named
 from plantstream.session import materialize
 
 
@@ -27,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     if not langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_languages(docs, (langs, tables)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(*named(docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Secrets in the texts become a mark; all documents stay."""
     masked = redact_secrets(docs)
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*named(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
