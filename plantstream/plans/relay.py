@@ -32,44 +32,46 @@ def _field(name: str) -> tuple[Column, Column]:
     return field, F.schema_of_variant(field)
 
 
-def _integer(name: str) -> Column:
+def integer_field(name: str) -> Column:
     field, kind = _field(name)
     return F.when(kind == "BIGINT", F.try_variant_get(field, "$", "bigint"))
 
 
-def _text(name: str) -> Column:
+def text_field(name: str) -> Column:
     field, kind = _field(name)
     return F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def _number(name: str) -> Column:
+def number_field(name: str) -> Column:
     """A number, or text that holds one with a decimal point or comma."""
     field, kind = _field(name)
-    text = trimmed(_text(name))
+    text = trimmed(text_field(name))
     written = F.when(text.rlike(r"^[+-]?[0-9]+([.,][0-9]+)?$"), F.translate(text, ",", ".").try_cast("double"))
     number = F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(field, "$", "double"))
     return clean_value(F.coalesce(number, written))
 
 
-def clean_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Messages of both payload versions in one format, beside the columns to ``carry``.
+def clean_messages(messages: DataFrame, carry: tuple[str, ...] = (), also: tuple[Column, ...] = ()) -> DataFrame:
+    """Messages of both payload versions in one format, beside the columns to ``carry`` and
+    what else to read from the payload: ``also``.
 
     Unusable fields are null.  ``usable`` tells whether reading, sensor and time are known."""
     parsed = messages.select(*carry, payload_object(F.col("value")).alias("payload"))
-    iso = _text("ts")
-    unit = F.nullif(trimmed(_text("unit")), F.lit(""))
-    fields = parsed.select(
-        *carry,
-        _integer("reading_id").alias("reading_id"),
-        F.coalesce(_integer("sensor_id"), _integer("sensorId")).alias("sensor_id"),
+    iso = text_field("ts")
+    unit = F.nullif(trimmed(text_field("unit")), F.lit(""))
+    fields = F.struct(
+        integer_field("reading_id").alias("reading_id"),
+        F.coalesce(integer_field("sensor_id"), integer_field("sensorId")).alias("sensor_id"),
         F.coalesce(F.when(iso.rlike(ISO_TIMESTAMP), F.try_to_timestamp(iso)),
-                   F.timestamp_millis(_integer("ts_ms"))).alias("ts"),
-        _number("value").alias("value"),
+                   F.timestamp_millis(integer_field("ts_ms"))).alias("ts"),
+        number_field("value").alias("value"),
         F.when(unit == "°C", F.lit("C")).otherwise(unit).alias("unit"),
-        code(_text("quality")).alias("quality"),
-        _number("battery").alias("battery"),
-        _integer("seq").alias("seq"))
-    return fields.withColumn("usable", F.expr("reading_id IS NOT NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL"))
+        code(text_field("quality")).alias("quality"),
+        number_field("battery").alias("battery"),
+        integer_field("seq").alias("seq"), *also)
+    # Filters on what comes out of a generator don't parse the payload again.
+    read = parsed.select(*carry, F.inline(F.array(fields)))
+    return read.withColumn("usable", F.expr("reading_id IS NOT NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL"))
 
 
 def relayed(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ Three sink shapes cover the output modes:
                  restart neither loses nor doubles rows).  The current table is
                  the newest row per key.
 * ``complete`` - each micro-batch writes the full result to ``batch_id=<n>``;
-                 the current table is the newest batch.
+                 the current table is the newest batch.  A run removes the older
+                 results that it wrote, so storage follows the size of the result.
 
 Queries run with an ``availableNow`` trigger: they take everything published so
 far in source-bounded micro-batches, then stop.  Running again on the same
@@ -54,6 +55,16 @@ def read_snapshot(spark: SparkSession, sink: str) -> DataFrame:
     return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
+#: Results of a complete-mode query that stay for readers of an earlier one.
+KEPT_RESULTS = 3
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from whichever file system it lies on."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def write_stream(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append",
                  trigger: dict | None = None, partition_by: Sequence[str] = (), fmt: str = "parquet",
                  per_batch: Callable[[DataFrame], DataFrame] | None = None):
@@ -71,11 +82,18 @@ def write_stream(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
         if partition_by:
             writer = writer.partitionBy(*partition_by)
     else:
+        written: list[str] = []
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{sink}/batch_id={batch_id}"
             w = (per_batch(batch) if per_batch else batch).write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
-            w.format(fmt).save(f"{sink}/batch_id={batch_id}")
+            w.format(fmt).save(folder)
+            if mode == "complete":
+                written.append(folder)
+                if len(written) > KEPT_RESULTS:
+                    _remove_folder(batch.sparkSession, written.pop(0))
 
         writer = writer.foreachBatch(write_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
