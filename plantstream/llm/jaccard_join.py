@@ -16,7 +16,8 @@ quarter of the smaller one.  The join finds all links, without comparing all pai
 3. Of all documents that share a cell, only links to the most central one are tried at
    first: the one whose cells most others share.  That keeps a group of n near copies at
    n pairs.  Where documents in a cell are still
-   in different components afterwards, the pairs across components are tried too.
+   in different components afterwards, pairs across components are tried too, but only
+   those that differ from the central document in the same shingles: see ``_pairs_across``.
 4. A pair is compared by a bit sketch, whose Hamming distance again bounds the number of
    differing shingles from below, and then exactly by its shingles.
 
@@ -180,6 +181,15 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents with the given ids."""
+    texts = docs.where(possibly_in(docs, F.col("doc_id"), key_filter(ids, "doc_id")))
+    texts = texts.join(ids, "doc_id", "left_semi")
+    return materialize(
+        texts.mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingle-sets"
+    )
+
+
 def _distance(a: str, b: str) -> F.Column:
     """Hamming distance of two bit sketches."""
     apart = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
@@ -202,11 +212,7 @@ def _linked(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame
     )
     near = materialize(near, "near-pairs")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    texts = docs.where(possibly_in(docs, F.col("doc_id"), key_filter(ids, "doc_id")))
-    texts = texts.join(ids, "doc_id", "left_semi")
-    sets = materialize(
-        texts.mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingle-sets"
-    )
+    sets = _sets_of(docs, ids)
     of = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
@@ -219,6 +225,86 @@ def _linked(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame
     )
 
 
+def _pairs_across(docs: DataFrame, apart: DataFrame) -> DataFrame:
+    """Pairs (band, a, b) across components that may link, given the documents that share a
+    cell with the central document ``head``: ``apart`` (band, head, doc_id, component).
+
+    Let X and Y be the shingles in which two sets differ from the head's.  The sets differ
+    from each other in |X| + |Y| - 2 |X and Y| shingles, and linked ones in at most
+    (100 - PERCENT) / (100 + PERCENT) of their summed sizes.  So X and Y must have a number
+    of shingles in common, and that number is positive, as one of the two doesn't link with
+    the head.  Variants of one text that were edited in different places have none.
+
+    With the shingles of X ordered from rare to frequent, a pair that has k in common has one
+    among the first |X| - k + 1 of X and |Y| - k + 1 of Y; pairs are joined on those.
+    Shingles that occur in one component only can't be common and are left out of X."""
+    per_size, per_change = 100 - PERCENT, 100 + PERCENT
+    # An id may have several texts, so a head is told by its set as well.
+    group = ["band", "head", "version"]
+    sets = _sets_of(docs, apart.select("doc_id").distinct())
+    heads = sets.select(
+        F.col("doc_id").alias("head"), F.col("shingles").alias("middle"), F.xxhash64("shingles").alias("version")
+    )
+    homes = apart.where("doc_id = head").select("head", F.col("component").alias("home")).distinct()
+    changes = F.concat(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    changed = materialize(
+        apart.where("doc_id <> head")
+        .join(homes, "head")
+        .join(sets, "doc_id")
+        .join(heads, "head")
+        .select(
+            *group, "doc_id", "component", (F.col("component") == F.col("home")).alias("inside"),
+            F.size("shingles").alias("n"), changes.alias("changes"),
+        )
+        .withColumn("weight", per_change * F.size("changes") - per_size * F.col("n"))
+        .withColumn("row", F.monotonically_increasing_id()),
+        "changes",
+    )
+    # The least weight that a partner from another component can have.
+    least = changed.groupBy(*group).agg(
+        F.min("weight").alias("any"), F.min(F.when(~F.col("inside"), F.col("weight"))).alias("outside")
+    )
+    partner = F.when(F.col("inside"), F.col("outside")).otherwise(F.col("any"))
+    rows = (
+        changed.join(least.where("outside IS NOT NULL"), group)
+        .withColumn("needed", F.ceil((F.col("weight") + partner) / (2 * per_change)).cast("int"))
+        .select("row", "band", "doc_id", "component", "weight", "needed")
+    )
+    # One number tells a changed shingle and the head it is seen from, to move little data.
+    change = F.explode(F.transform("changes", lambda x: F.xxhash64(*group, x))).alias("change")
+    common = (
+        changed.select("component", change)
+        .groupBy("change")
+        .agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("change", "times")
+    )
+    first = materialize(
+        changed.select("row", change)
+        .join(common, "change")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "change"))).alias("changes"))
+        .withColumn("n", F.size("changes"))
+        .join(rows, "row")
+        .where("n >= needed")
+        .withColumn("change", F.explode(F.expr("slice(changes, 1, n - needed + 1).change")))
+        .select("change", "band", "doc_id", "component", "weight", "n"),
+        "rare-changes",
+    )
+    other = first.select(
+        "change", F.col("doc_id").alias("b"), F.col("component").alias("other"),
+        F.col("weight").alias("weight_b"), F.col("n").alias("n_b"),
+    )
+    return (
+        first.withColumnRenamed("doc_id", "a")
+        .join(other, "change")
+        .where("a < b AND component <> other")
+        .where(F.col("weight") + F.col("weight_b") <= 2 * per_change * F.least("n", "n_b"))
+        .select("band", "a", "b")
+        .distinct()
+    )
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the
     smallest id that links lead to."""
@@ -262,25 +348,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = materialize(_linked(docs, single, pairs), "links")
     found = components(links)
 
-    # Pairs in a cell whose documents those links have not brought together.
+    # Pairs in a cell whose documents those links have not brought together.  Pairs with the
+    # head have been tried, so it takes two others from different components.
     placed = shared.join(found, shared.doc_id == found.node, "left").select(
         "band", "cell", "head", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     split = (
-        placed.groupBy("cell")
+        placed.where("doc_id <> head")
+        .groupBy("cell")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"))
         .where("least < most")
         .select("cell")
     )
-    apart = placed.join(split, "cell", "left_semi")
-    other = apart.selectExpr("cell", "doc_id AS b", "component AS other")
-    rest = (
-        apart.withColumnRenamed("doc_id", "a")
-        .join(other, "cell")
-        .where("a < b AND component <> other AND a <> head AND b <> head")
-        .select("band", "a", "b")
-        .distinct()
-    )
+    apart = placed.join(split, "cell", "left_semi").select("band", "head", "doc_id", "component")
+    rest = _pairs_across(docs, materialize(apart.distinct(), "apart"))
     more = materialize(_linked(docs, single, materialize(rest, "other-pairs")), "links")
     if not more.isEmpty():
         found = components(links.union(more))

@@ -87,3 +87,47 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 400)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
     assert found == {**{i: 0 for i in range(101)}, 400: 400, 500: 400}
+
+
+def test_variants_that_link_only_with_each_other(spark):
+    """Groups of variants of one text with edits around the threshold: many don't link with
+    the most central one, but some of those link with another that has the same edits."""
+    rng = random.Random(5)
+    texts = []
+    for size in (30, 70, 150):
+        base = [f"g{size}w{i}" for i in range(size)]
+        for _ in range(60):
+            copy = list(base)
+            for _ in range(rng.randrange(1, 2 + size // 30)):
+                copy[rng.choice([size // 5, size // 2, size * 4 // 5, rng.randrange(size)])] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy[rng.randrange(3) :]))
+    docs = list(enumerate(texts))
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_documents(rows).collect()}
+    assert found == expected(docs)
+
+
+def test_pairs_across_components_lose_no_link(spark):
+    """Every linked pair is found from the differences to a head that neither is linked through."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(90)]
+    texts = [" ".join(base)]
+    for _ in range(80):
+        copy = list(base)
+        for _ in range(rng.randrange(1, 6)):
+            copy[rng.randrange(0, 90, 15)] = f"x{rng.randrange(4)}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    # Those that link with the head share its component; all others stand alone.
+    place = [0 if linked(0, i) else i for i in range(len(texts))]
+    wanted = {
+        (a, b)
+        for b in range(1, len(texts))
+        for a in range(1, b)
+        if place[a] != place[b] and sets[a] != sets[b] and linked(a, b)
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    apart = spark.createDataFrame([(1, 0, i, c) for i, c in enumerate(place)], "band int, head long, doc_id long, component long")
+    found = {(r.a, r.b) for r in jaccard_join._pairs_across(docs, apart).collect()}
+    assert wanted and wanted <= found
