@@ -28,8 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.llm.tokens import WordTokens, release_memory
-from plantstream.llm.words import text_groups
+from plantstream.llm.tokens import WordTokens
+from plantstream.llm.words import release_memory, text_groups
 
 
 @dataclass(frozen=True)

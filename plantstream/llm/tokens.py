@@ -6,11 +6,9 @@ arrays, and runs the tokenizer on new words only.
 
 from __future__ import annotations
 
-import ctypes
 import os
 
 import numpy as np
-import pyarrow as pa
 
 from plantstream.llm.words import EXACT_CODES, hash_spans, split_words
 
@@ -26,15 +24,6 @@ def _ranges(starts: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - (total - size), size)
 
 
-def release_memory() -> None:
-    """Give memory that a worker no longer uses back to the system, for the tasks after it."""
-    pa.default_memory_pool().release_unused()
-    # Not every C library can do it.
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 class WordMemory:
     """Encodes texts word by word.  What a word is, and its ids, are up to the subclasses."""
 

@@ -7,6 +7,7 @@ object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -92,11 +93,21 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), bounds
 
 
+def release_memory() -> None:
+    """Give memory that a worker no longer uses back to the system, for the tasks after it."""
+    pa.default_memory_pool().release_unused()
+    # Not every C library can do it.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_groups(
     batches: Iterator[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut record batches into slices of bounded text size, with their texts in UTF-8.
-    A null text is read as empty."""
+    A null text is read as empty.  Workers outlive tasks, so memory is given back after
+    each batch."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
@@ -106,6 +117,9 @@ def text_groups(
             group = batch.slice(start, end - start)
             yield group, [t or b"" for t in group[column].cast(pa.binary()).to_pylist()]
             start = end
+            del group
+        del batch
+        release_memory()
 
 
 def named(columns: Iterable[str]) -> list[Column]:
