@@ -22,6 +22,10 @@ from plantstream.sources.topics import Topic, publish_topic, read_topic, stream_
 from plantstream.streaming.sinks import read_snapshot, write_stream
 from plantstream.tables import SENSOR_MESSAGES, SENSOR_READINGS
 
+#: Every update of the board rewrites the rows of all sensors, so a backlog is taken in large parts.
+MAX_PER_UPDATE = 5_000_000
+RECORDS_PER_FILE = 100_000
+
 
 def sensor_activity(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Messages, alarms and latest event time per sensor, from a topic or a stream of it."""
@@ -50,13 +54,13 @@ def send_readings(readings: DataFrame, topic: Topic, rounds: int = 4) -> None:
     """Producer: publish every reading, a part of them in each round."""
     part = F.pmod(F.xxhash64("reading_id", "ts"), F.lit(rounds))
     for i in range(rounds):
-        publish_topic(reading_messages(readings.where(part == i)), topic)
+        publish_topic(reading_messages(readings.where(part == i)), topic, RECORDS_PER_FILE)
 
 
 def watch_topic(spark: SparkSession, topic: Topic, registry: DataFrame, out: str) -> StreamingQuery:
     """Streaming consumer: keep the board under ``<out>/board`` up to date until stopped.
     Started again on the same folder, it goes on where it was."""
-    activity = sensor_activity(stream_topic(spark, topic), registry)
+    activity = sensor_activity(stream_topic(spark, topic, MAX_PER_UPDATE, RECORDS_PER_FILE), registry)
     return write_stream(activity, f"{out}/board", f"{out}/checkpoint", "complete",
                         {"processingTime": "0 seconds"}, per_batch=board)
 

@@ -8,7 +8,8 @@ import pytest
 
 from plantstream.__main__ import main, parse_arguments
 from plantstream.plans import board
-from plantstream.sources.topics import KafkaTopic
+from plantstream.plans.producer import reading_messages
+from plantstream.sources.topics import KafkaTopic, publish_topic
 from plantstream.tables import read_table
 from tests.compare import assert_same, check, duck, rows_of_spark
 
@@ -44,6 +45,19 @@ def test_board_follows_each_round(spark, odd, tmp_path):
         consumer.stop()
 
 
+def test_a_backlog_of_many_files_is_one_update(spark, odd, tmp_path):
+    readings, registry = (read_table(spark, odd, t) for t in ("sensor_readings", "sensor_registry"))
+    topic, out = str(tmp_path / "topic"), str(tmp_path)
+    publish_topic(reading_messages(readings.limit(120).coalesce(1)), topic, records_per_file=10)
+    consumer = board.watch_topic(spark, topic, registry, out)
+    try:
+        consumer.processAllAvailable()
+        assert os.listdir(f"{out}/board") == ["batch_id=0"]
+        assert board.current_board(spark, out).agg({"n_readings": "sum"}).first()[0] == 120
+    finally:
+        consumer.stop()
+
+
 def test_jobs_from_the_command_line(spark, odd, tmp_path):
     topic, live, result = (str(tmp_path / x) for x in ("topic", "live", "board"))
     shared = ["--data", odd, "--topic", topic]
