@@ -43,12 +43,12 @@ def text_field(name: str) -> Column:
 
 
 def number_field(name: str) -> Column:
-    """A number, or text that holds one with a decimal point or comma."""
+    """A number, or text that holds one with a decimal point or comma; it may stand for no value."""
     field, kind = _field(name)
     text = trimmed(text_field(name))
     written = F.when(text.rlike(r"^[+-]?[0-9]+([.,][0-9]+)?$"), F.translate(text, ",", ".").try_cast("double"))
     number = F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(field, "$", "double"))
-    return clean_value(F.coalesce(number, written))
+    return F.coalesce(number, written)
 
 
 def clean_messages(messages: DataFrame, carry: tuple[str, ...] = (), also: tuple[Column, ...] = ()) -> DataFrame:
@@ -58,19 +58,23 @@ def clean_messages(messages: DataFrame, carry: tuple[str, ...] = (), also: tuple
     Unusable fields are null.  ``usable`` tells whether reading, sensor and time are known."""
     parsed = messages.select(*carry, payload_object(F.col("value")).alias("payload"))
     iso = text_field("ts")
-    unit = F.nullif(trimmed(text_field("unit")), F.lit(""))
     fields = F.struct(
         integer_field("reading_id").alias("reading_id"),
         F.coalesce(integer_field("sensor_id"), integer_field("sensorId")).alias("sensor_id"),
         F.coalesce(F.when(iso.rlike(ISO_TIMESTAMP), F.try_to_timestamp(iso)),
                    F.timestamp_millis(integer_field("ts_ms"))).alias("ts"),
         number_field("value").alias("value"),
-        F.when(unit == "°C", F.lit("C")).otherwise(unit).alias("unit"),
-        code(text_field("quality")).alias("quality"),
+        text_field("unit").alias("unit"),
+        text_field("quality").alias("quality"),
         number_field("battery").alias("battery"),
         integer_field("seq").alias("seq"), *also)
     # Filters on what comes out of a generator don't parse the payload again.
     read = parsed.select(*carry, F.inline(F.array(fields)))
+    # These name their field several times, so they come after it has been read.
+    unit = F.nullif(trimmed("unit"), F.lit(""))
+    read = read.withColumns({
+        "value": clean_value("value"), "battery": clean_value("battery"), "quality": code("quality"),
+        "unit": F.when(unit == "°C", F.lit("C")).otherwise(unit)})
     return read.withColumn("usable", F.expr("reading_id IS NOT NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL"))
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from plantstream.functions.messages import payload_object
 from plantstream.plans import relay
 from plantstream.sources.topics import publish_topic, stream_topic
 
@@ -65,3 +66,9 @@ def test_stop_and_restart_lose_and_repeat_nothing(spark, messages, tmp_path):
         else:
             assert (row.topic, row.key, row.reading_id) == (relay.DEAD_TOPIC, b"k" if i % 2 else None, None)
             assert row.raw_value == DEAD[i - len(CLEAN)]
+
+
+def test_a_payload_is_parsed_in_one_place(spark):
+    found = spark.createDataFrame([(b"{}",)], "value binary").select(payload_object(F.col("value")))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # as it is, and with NaN replaced
