@@ -11,7 +11,7 @@ import re
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantstream.functions.messages import decode_payload
+from plantstream.functions.messages import decode_payload, finish_payload, plain_payload
 from plantstream.plans.messages import decode_messages
 
 AB = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType())])
@@ -134,3 +134,15 @@ def test_structure_decides_not_patterns(spark):
     for row, (payload, want) in zip(found, cases):
         got = tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in row)
         assert got == want, payload
+
+
+def test_strict_parse_is_for_the_doubtful_few(spark):
+    # Made-up payloads, some deliberately corrupted.
+    schema = T.StructType([*AB, T.StructField("unit", T.StringType())])
+    plain = ['{"a": 1, "b": -2.5e3, "unit": "C"}', '{"unit":null,"a":null,"b":NaN}', '{"fw":"2.1","rev":2,"a":1}']
+    doubtful = ['{"a":"1"}', '{"unit":5}', '{"a":1}"b":2}', '{"a":1} junk', '{"a":1,}', '{"a":1,"\\u0075nit":5}', '{"a":1']
+    df = spark.createDataFrame([(t,) for t in plain + doubtful], "v string")
+    found = {r.v for r in df.where(F.col("v").rlike(plain_payload(schema))).collect()}
+    assert found == set(plain)
+    # Every message is finished, so that step has no part in the strict parse.
+    assert "variant" not in str(finish_payload("p", schema))
