@@ -70,12 +70,15 @@ def clean_messages(messages: DataFrame, carry: tuple[str, ...] = (), also: tuple
         integer_field("seq").alias("seq"), *also)
     # Filters on what comes out of a generator don't parse the payload again.
     read = parsed.select(*carry, F.inline(F.array(fields)))
-    # These name their field several times, so they come after it has been read.
+    # These name their field several times, so they come after it has been read.  They leave a
+    # generator too: repeated in each filter, they would outgrow what the JVM compiles.
     unit = F.nullif(trimmed("unit"), F.lit(""))
-    read = read.withColumns({
+    final = {
         "value": clean_value("value"), "battery": clean_value("battery"), "quality": code("quality"),
-        "unit": F.when(unit == "°C", F.lit("C")).otherwise(unit)})
-    return read.withColumn("usable", F.expr("reading_id IS NOT NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL"))
+        "unit": F.when(unit == "°C", F.lit("C")).otherwise(unit),
+        "usable": F.expr("reading_id IS NOT NULL AND sensor_id IS NOT NULL AND ts IS NOT NULL")}
+    names = [*(c for c in read.columns if c not in carry), "usable"]
+    return read.select(*carry, F.inline(F.array(F.struct(*[final.get(c, F.col(c)).alias(c) for c in names]))))
 
 
 def relayed(messages: DataFrame) -> DataFrame:
