@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantstream.functions.messages import decode_payload, finish_payload, plain_payload
-from plantstream.plans.messages import decode_messages
+from plantstream.plans.messages import decode_messages, decode_topic
+from plantstream.plans.relay import clean_messages
+from plantstream.plans.streams import clean_readings
+from plantstream.sources.topics import read_topic
+from plantstream.tables import SENSOR_MESSAGES
 
 AB = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType())])
 
@@ -146,3 +150,14 @@ def test_strict_parse_is_for_the_doubtful_few(spark):
     assert found == set(plain)
     # Every message is finished, so that step has no part in the strict parse.
     assert "variant" not in str(finish_payload("p", schema))
+
+
+def test_decoding_below_a_filter_is_compiled(spark, tmp_path, capsys):
+    """The JVM compiles only methods of up to 8,000 bytes of code and interprets longer ones."""
+    spark.createDataFrame([], SENSOR_MESSAGES).write.parquet(f"{tmp_path}/topic")
+    messages = read_topic(spark, f"{tmp_path}/topic")
+    for rows in (clean_readings(decode_topic(messages)), clean_messages(messages, ("offset",)).where("usable")):
+        capsys.readouterr()
+        rows.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
