@@ -127,6 +127,8 @@ _PIECES = (
     "sequence_id long, offset long"
 )
 _encoders: dict[int, WordTokens] = {}
+#: Rows that Spark hands to a worker at once.  They lie in the memory of both until all are packed.
+ROWS_AT_ONCE = 500
 
 
 def pack_texts(
@@ -136,7 +138,11 @@ def pack_texts(
 
     ``tokenizer`` is the path of a tokenizer file, read here and sent to the tasks, and
     ``prompt`` a column with the number of leading tokens that bear no loss.  ``ids``
-    holds a piece's token ids as little-endian unsigned 32-bit numbers."""
+    holds a piece's token ids as little-endian unsigned 32-bit numbers.  The session hands
+    fewer rows at once to Python from then on."""
+    conf, rows_at_once = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(rows_at_once)) <= ROWS_AT_ONCE:
+        conf.set(rows_at_once, ROWS_AT_ONCE)
     content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
     names = [f.split()[0] for f in _PIECES.split(", ")]
 

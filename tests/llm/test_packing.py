@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from plantstream.llm.packing import Example, Limits, Packer, pack_texts
+from plantstream.llm.packing import ROWS_AT_ONCE, Example, Limits, Packer, pack_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
@@ -63,3 +64,17 @@ def test_empty_table_and_prompts(spark):
     docs = spark.createDataFrame([(None, "one two three", 2), (None, "one two three", None)], schema)
     rows = pack_texts(docs, FILE, 2, prompt="lead").collect()
     assert sum(r.length for r in rows) == 8 and sum(r.loss_tokens for r in rows) == 6
+
+
+def test_workers_get_few_rows_at_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'some text' AS text").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    try:
+        for given, most in ((10_000, ROWS_AT_ONCE), (0, ROWS_AT_ONCE), (7, 7)):
+            spark.conf.set(name, given)
+            pack_texts(docs, FILE, end_token=2)
+            assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) == most
+    finally:
+        spark.conf.set(name, before)
